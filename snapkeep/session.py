@@ -37,3 +37,10 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
     """Create a database at an explicit location (shared storage), returning its name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION '{location}'")
     return name
+
+
+def work_database(spark: SparkSession, purpose: str) -> str:
+    """A fresh database under the checkpoint root, for a job's own tables."""
+    location = fresh_folder(spark, purpose)
+    name = "snapkeep_" + location.rsplit("/", 1)[1].replace("-", "_")
+    return create_database(spark, name, location)
