@@ -127,20 +127,20 @@ def publish(spark: SparkSession, df: DataFrame, target: str, tag: str, fmt: str
 
 def create_only(spark: SparkSession, df: DataFrame, target: str, fmt: str,
                 partition_by: list[str] | None = None, extra: dict[str, str] | None = None) -> None:
-    """Create a new table from ``df``; fail if it exists, and create nothing if the write fails."""
+    """Create a new table from ``df``; fail if it exists, and create nothing if the write fails.
+
+    The table is written in place rather than staged and renamed: renaming a
+    partitioned table does not move its partition locations in every catalog.
+    """
     if spark.catalog.tableExists(target):
         raise RuntimeError(f"table {target} already exists")
-    staging = staging_name(target)
-    if spark.catalog.tableExists(staging):
-        spark.sql(f"DROP TABLE {quote(staging)}")
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
-        writer.saveAsTable(staging)
+        writer.saveAsTable(target)
     except Exception:
-        if spark.catalog.tableExists(staging):
-            spark.sql(f"DROP TABLE {quote(staging)}")
+        if spark.catalog.tableExists(target):
+            spark.sql(f"DROP TABLE {quote(target)}")
         raise
-    spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(target)}")
     set_properties(spark, target, {GENERATION: "1", **(extra or {})})
