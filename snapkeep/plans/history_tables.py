@@ -49,14 +49,28 @@ def stage_refresh(spark: SparkSession, history_table: str, snapshot_table: str,
     is read.  Key conflicts fail the staging write, before anything is published.
     """
     validate_business_date(date)
+    snapshot = _snapshot_of(spark, snapshot_table, snapshot_date or date, partition_column)
+    return stage_merge(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
+
+
+def stage_merge(spark: SparkSession, history_table: str, snapshot: DataFrame, keys: Sequence[str],
+                tracked: Sequence[str], date: str, blank_equals_null: bool = True) -> str:
+    """Stage the stored history with ``snapshot`` folded in as business date ``date``."""
     history = spark.table(history_table)
     clean = P.properties(spark, history_table).get(CLEAN) == "true"
-    snapshot = _snapshot_of(spark, snapshot_table, snapshot_date or date, partition_column)
     merged = merge_history(history, snapshot, keys, tracked, date, blank_equals_null=blank_equals_null,
                            closed_rows_distinct=clean)
     return P.stage(spark, merged, history_table, f"refresh:{date}", extra={CLEAN: "true", LAST_DATE: date})
 
 
+def refresh_history_with(spark: SparkSession, history_table: str, snapshot: DataFrame, keys: Sequence[str],
+                         tracked: Sequence[str], date: str, blank_equals_null: bool = True) -> None:
+    """Fold a snapshot given as a DataFrame (a full-refresh source, say) into the stored history."""
+    if not P.staged_for(spark, history_table, f"refresh:{date}"):
+        stage_merge(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
+    P.swap(spark, history_table)
+
+
 def refresh_history_table(spark: SparkSession, history_table: str, snapshot_table: str, keys: Sequence[str],
                           tracked: Sequence[str], date: str, **kw) -> None:
     """Fold business date ``date`` into the stored history and publish it.
