@@ -43,7 +43,7 @@ class FoldResult:
     stopped_at: str | None
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
+def ensure_checkpoint_dir(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
@@ -88,7 +88,7 @@ def fold_days(history: DataFrame, dated: DataFrame, keys: Sequence[str], tracked
         raise ValueError(f"history columns {history.columns} do not match the snapshot columns plus bounds")
     out_cols = [c for c in history.columns if c not in BOUNDS] + list(BOUNDS)
 
-    _ensure_checkpoint_dir(dated)
+    ensure_checkpoint_dir(dated)
     per_day = rows_per_key_day(dated, keys, dates, partition_column).checkpoint()
     stop = first_failing_date(per_day, keys, partition_column)
     merged = [d for d in dates if stop is None or d < stop]
@@ -144,8 +144,11 @@ def fold_days(history: DataFrame, dated: DataFrame, keys: Sequence[str], tracked
         opening_instant(F.element_at(dates_arr, F.col("_vstart"))))
     end = F.when(idx == n, F.lit(None).cast("timestamp_ntz")).otherwise(
         closing_instant(F.element_at(dates_arr, idx + 1)))
-    live = versions.select(*keys, *[F.col(_ROW)[v].alias(v) for v in values],
-                           start.alias(START), end.alias(END)).select(*out_cols)
+    inverted = end.isNotNull() & (start > end)
+    live = (versions.where(F.when(inverted, F.raise_error(F.lit(
+        "a fold date would close an open version that starts later"))).otherwise(F.lit(True)))
+        .select(*keys, *[F.col(_ROW)[v].alias(v) for v in values], start.alias(START), end.alias(END))
+        .select(*out_cols))
     return FoldResult(closed.unionByName(live), merged, stop)
 
 
@@ -155,7 +158,7 @@ def rebuild_from_days(dated: DataFrame, keys: Sequence[str], tracked: Sequence[s
     """History from dated snapshots alone: bootstrap from the first date, then fold the rest."""
     dates = sorted({validate_business_date(d) for d in dates})
     first, rest = dates[0], dates[1:]
-    _ensure_checkpoint_dir(dated)
+    ensure_checkpoint_dir(dated)
     boot_day = rows_per_key_day(dated, keys, [first], partition_column).checkpoint()
     if first_failing_date(boot_day, keys, partition_column) is not None:
         empty = bootstrap_history(dated.where(F.lit(False)).drop(partition_column), keys, start_column)

@@ -179,6 +179,12 @@ def merge_history(history: DataFrame, snapshot: DataFrame, keys: Sequence[str],
         *[F.col(k).alias(k) for k in keys], *[s[v].alias(v) for v in values],
         F.when(F.col("same"), h[START]).otherwise(opening_instant(closes)).alias(START),
         F.lit(None).cast("timestamp_ntz").alias(END)))
+    # Closing a version that starts after D would give an interval that ends before it starts
+    # (D is earlier than a date already folded); fail instead of publishing it.
+    inverted = h.isNotNull() & ~F.col("same") & (h[START] > closing_instant(closes))
+    pair = pair.where(F.when(inverted, F.raise_error(F.concat(
+        F.lit(f"business date {business_date} would close a version that starts later, key "), _key_text(keys))))
+        .otherwise(F.lit(True)))
     live = (pair.select(F.explode(F.array_compact(F.array(closing, opening))).alias("_v"))
             .select("_v.*").select(*out_cols))
     return closed.unionByName(live)

@@ -51,10 +51,10 @@ def prepare_extract(spark: SparkSession, extract: DataFrame, target: str, date:
     """Check the load against the target and align the extract to it (no data is written)."""
     if date is not None:
         validate_business_date(date)
-    if not spark.catalog.tableExists(target):
-        if date is not None and partition_column in extract.columns:
+        if partition_column in extract.columns:
             raise ValueError(f"source already has a column named {partition_column!r}; "
                              f"a dated load would overwrite it")
+    if not spark.catalog.tableExists(target):
         return extract
     parts = partition_columns(spark, target)
     if date is not None and parts != [partition_column]:

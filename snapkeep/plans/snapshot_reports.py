@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapkeep.functions.compare import blank_text, same_tracked, same_value
 from snapkeep.functions.dates import opening_instant
+from snapkeep.operators.fold import ensure_checkpoint_dir
 from snapkeep.operators.snapshots import CONFLICT, ROW, consecutive_pairs, key_days
 from snapkeep.plans import publish as P
 from snapkeep.session import work_database
@@ -60,17 +61,15 @@ def validate_snapshots(dated: DataFrame, quarantine: str | None = None, clean: s
     Reasons: 'repeated_row' (a row occurs more than once identically),
     'conflicting_key' (two or more different rows), 'null_created_at'.
     Conflicting and NULL-created rows go to ``quarantine`` as they are; every
-    other (date, id) goes to ``clean`` once, repeats removed.
+    other (date, id) goes to ``clean`` once, repeats removed.  When tables are
+    written, the per-(date, id) statistics are checkpointed once and shared by
+    the report and both writes.
     """
     k = _per_key_day(dated)
-    reasons = F.array_compact(F.array(
-        F.when(F.col("max_copies") > 1, F.lit("repeated_row")),
-        F.when(F.col("distinct_rows") > 1, F.lit("conflicting_key")),
-        F.when(F.col("null_created_at"), F.lit("null_created_at"))))
-    report = (k.select("date", "id", F.explode(reasons).alias("reason"),
-                       F.col("rows").cast("bigint").alias("n_rows")))
     if quarantine or clean:
         spark = dated.sparkSession
+        ensure_checkpoint_dir(dated)
+        k = k.checkpoint()
         bad = k.where((F.col("distinct_rows") > 1) | F.col("null_created_at")).select("date", "id")
         if quarantine:
             P.create_only(spark, dated.join(bad, ["date", "id"], "left_semi"), quarantine, "parquet",
@@ -78,15 +77,18 @@ def validate_snapshots(dated: DataFrame, quarantine: str | None = None, clean: s
         if clean:
             one = _row_counts(dated).drop("_copies").join(bad, ["date", "id"], "left_anti")
             P.create_only(spark, one.select(*dated.columns), clean, "parquet", partition_by=["date"])
-    return report
+    reasons = F.array_compact(F.array(
+        F.when(F.col("max_copies") > 1, F.lit("repeated_row")),
+        F.when(F.col("distinct_rows") > 1, F.lit("conflicting_key")),
+        F.when(F.col("null_created_at"), F.lit("null_created_at"))))
+    return k.select("date", "id", F.explode(reasons).alias("reason"), F.col("rows").cast("bigint").alias("n_rows"))
 
 
 def order_snapshot_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Key problems of the dated order copies; offending rows quarantined, the rest written clean."""
     db = work_database(spark, "validation")
-    dated = read_table(spark, tables, ORDERS)
-    validate_snapshots(dated, f"{db}.ods_trade_order_quarantine", f"{db}.ods_trade_order_clean")
-    return validate_snapshots(dated)
+    return validate_snapshots(read_table(spark, tables, ORDERS), f"{db}.ods_trade_order_quarantine",
+                              f"{db}.ods_trade_order_clean")
 
 
 def _order_pairs(spark: SparkSession, tables: str) -> tuple[DataFrame, list[str]]:
