@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW = "row"
@@ -25,31 +25,38 @@ def key_days(dated: DataFrame, keys: Sequence[str], partition_column: str = "dat
             .select(*keys, partition_column, ROW, (~F.col(ROW).eqNullSafe(F.col("_max"))).alias(CONFLICT)))
 
 
-def next_day_map(days: Sequence[str]) -> Column:
-    """A literal map from each business date to the next one present (a handful of dates, not data)."""
-    days = sorted(days)
-    pairs = [x for p, d in zip(days, days[1:]) for x in (F.lit(p), F.lit(d))]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-
-
 def consecutive_pairs(per_day: DataFrame, keys: Sequence[str], days: Sequence[str],
                       partition_column: str = "date") -> DataFrame:
     """Each key on each pair of consecutive dates (p, d): its row and conflict flag on both sides.
 
     Output columns: keys, ``prev_date``, ``date``, ``prev_row``, ``prev_conflict``,
     ``row``, ``conflict``; a side is NULL where the key is absent that day.  Pairs
-    where the key is absent on both days do not appear.  One equi-join on
-    (key, date), with the previous day's rows shifted to the date that follows.
+    where the key is absent on both days do not appear.
+
+    One window over each key's days (at most one row per business date): a row
+    on day i pairs with the key's previous row when that row is on day i - 1,
+    and a row not followed by day i + 1 emits the pair in which the key is gone.
+    No self-join, so ``per_day`` is computed and shuffled once.
     """
     days = sorted(days)
-    nxt = next_day_map(days)
-    prv = next_day_map([]) if len(days) < 2 else F.create_map(
-        *[x for p, d in zip(days, days[1:]) for x in (F.lit(d), F.lit(p))])
-    prev_side = (per_day.where(F.col(partition_column) != days[-1])
-                 .select(*keys, nxt[F.col(partition_column)].alias("_d"),
-                         F.col(ROW).alias("prev_row"), F.col(CONFLICT).alias("prev_conflict")))
-    cur_side = (per_day.where(F.col(partition_column) != days[0])
-                .select(*keys, F.col(partition_column).alias("_d"), F.col(ROW), F.col(CONFLICT)))
-    joined = prev_side.join(cur_side, [*keys, "_d"], "full")
-    return joined.select(*keys, prv[F.col("_d")].alias("prev_date"), F.col("_d").alias(partition_column),
-                         "prev_row", "prev_conflict", ROW, CONFLICT)
+    n = len(days)
+    index = F.create_map(*[x for i, d in enumerate(days) for x in (F.lit(d), F.lit(i))])
+    day_at = F.array(*[F.lit(d) for d in days])
+    w = Window.partitionBy(*keys).orderBy("_i")
+    i = F.col("_i")
+    lined = per_day.select(*keys, index[F.col(partition_column)].alias("_i"), ROW, CONFLICT).select(
+        "*", F.lag(i).over(w).alias("_pi"), F.lag(ROW).over(w).alias("_prow"),
+        F.lag(CONFLICT).over(w).alias("_pc"), F.lead(i).over(w).alias("_ni"))
+    typed_null_row = F.lit(None).cast(per_day.schema[ROW].dataType)
+    adjacent = F.col("_pi") == i - 1
+    with_prev = F.when(i > 0, F.struct(
+        F.element_at(day_at, i).alias("prev_date"), F.element_at(day_at, i + 1).alias(partition_column),
+        F.when(adjacent, F.col("_prow")).otherwise(typed_null_row).alias("prev_row"),
+        F.when(adjacent, F.col("_pc")).alias("prev_conflict"),
+        F.col(ROW).alias(ROW), F.col(CONFLICT).alias(CONFLICT)))
+    gone_next = F.when((i < n - 1) & (F.col("_ni").isNull() | (F.col("_ni") != i + 1)), F.struct(
+        F.element_at(day_at, i + 1).alias("prev_date"), F.element_at(day_at, i + 2).alias(partition_column),
+        F.col(ROW).alias("prev_row"), F.col(CONFLICT).alias("prev_conflict"),
+        typed_null_row.alias(ROW), F.lit(None).cast("boolean").alias(CONFLICT)))
+    return (lined.select(*keys, F.explode(F.array_compact(F.array(with_prev, gone_next))).alias("_p"))
+            .select(*keys, "_p.*"))

@@ -8,6 +8,7 @@ approximate distinct counts and quantiles).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +34,10 @@ def _row_counts(dated: DataFrame) -> DataFrame:
     return dated.groupBy(*dated.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _per_key_day(dated: DataFrame) -> DataFrame:
+def _per_key_day(dated: DataFrame, row_counts: DataFrame | None = None) -> DataFrame:
     """Per (date, id): distinct rows, all rows, the largest repeat count, and NULL created_at."""
-    return (_row_counts(dated).groupBy("date", "id")
+    rc = row_counts if row_counts is not None else _row_counts(dated)
+    return (rc.groupBy("date", "id")
             .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("_copies").alias("rows"),
                  F.max("_copies").alias("max_copies"),
                  F.max(F.col("created_at").isNull()).alias("null_created_at")))
@@ -65,18 +67,25 @@ def validate_snapshots(dated: DataFrame, quarantine: str | None = None, clean: s
     written, the per-(date, id) statistics are checkpointed once and shared by
     the report and both writes.
     """
-    k = _per_key_day(dated)
-    if quarantine or clean:
+    if not (quarantine or clean):
+        k = _per_key_day(dated)
+    else:
         spark = dated.sparkSession
         ensure_checkpoint_dir(dated)
-        k = k.checkpoint()
-        bad = k.where((F.col("distinct_rows") > 1) | F.col("null_created_at")).select("date", "id")
-        if quarantine:
-            P.create_only(spark, dated.join(bad, ["date", "id"], "left_semi"), quarantine, "parquet",
-                          partition_by=["date"])
-        if clean:
-            one = _row_counts(dated).drop("_copies").join(bad, ["date", "id"], "left_anti")
-            P.create_only(spark, one.select(*dated.columns), clean, "parquet", partition_by=["date"])
+        # The distinct rows feed both the statistics and the clean table; keep them for the job
+        # (recomputed from the source if an executor holding them is lost).
+        rc = _row_counts(dated).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            k = _per_key_day(dated, rc).checkpoint()
+            bad = k.where((F.col("distinct_rows") > 1) | F.col("null_created_at")).select("date", "id")
+            if quarantine:
+                P.create_only(spark, dated.join(bad, ["date", "id"], "left_semi"), quarantine, "parquet",
+                              partition_by=["date"])
+            if clean:
+                one = rc.drop("_copies").join(bad, ["date", "id"], "left_anti")
+                P.create_only(spark, one.select(*dated.columns), clean, "parquet", partition_by=["date"])
+        finally:
+            rc.unpersist()
     reasons = F.array_compact(F.array(
         F.when(F.col("max_copies") > 1, F.lit("repeated_row")),
         F.when(F.col("distinct_rows") > 1, F.lit("conflicting_key")),
