@@ -42,10 +42,6 @@ _S = "_snapkeep_snapshot"
 _SX = "_snapkeep_snapshot_max"
 
 
-class HistoryConflictError(RuntimeError):
-    """A snapshot or history violates the key rules and cannot be folded."""
-
-
 def _key_text(keys: Sequence[str]) -> Column:
     return F.concat_ws(", ", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("NULL")))
                               for k in keys])
