@@ -40,6 +40,17 @@ def _snapshot_of(spark: SparkSession, snapshot_table: str, date: str, partition_
     return src
 
 
+def merge_history_tables(spark: SparkSession, history_table: str, snapshot_table: str, keys: Sequence[str],
+                         tracked: Sequence[str], date: str, *, snapshot_date: str | None = None,
+                         partition_column: str = PARTITION_COLUMN, blank_equals_null: bool = True) -> DataFrame:
+    """The next history of a stored table with day ``date`` of a snapshot table folded in; writes nothing."""
+    validate_business_date(date)
+    snapshot = _snapshot_of(spark, snapshot_table, snapshot_date or date, partition_column)
+    clean = P.properties(spark, history_table).get(CLEAN) == "true"
+    return merge_history(spark.table(history_table), snapshot, keys, tracked, date,
+                         blank_equals_null=blank_equals_null, closed_rows_distinct=clean)
+
+
 def stage_refresh(spark: SparkSession, history_table: str, snapshot_table: str, keys: Sequence[str],
                   tracked: Sequence[str], date: str, *, snapshot_date: str | None = None,
                   partition_column: str = PARTITION_COLUMN, blank_equals_null: bool = True) -> str:
