@@ -216,6 +216,34 @@ def order_amount_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame
     return q.select("date", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def order_amount_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Amounts corrected after an order was placed: per business date, orders whose amount changed
+    since the previous date (one distinct row on both days), with the net and absolute change."""
+    pairs, _ = _order_pairs(spark, tables)
+    both = (F.col("prev_row").isNotNull() & F.col(ROW).isNotNull()
+            & ~F.col("prev_conflict") & ~F.col(CONFLICT))
+    delta = F.col("row.amount") - F.col("prev_row.amount")
+    return (pairs.where(both & ~F.col("prev_row.amount").eqNullSafe(F.col("row.amount")))
+            .groupBy("prev_date", "date")
+            .agg(F.count(F.lit(1)).alias("corrected_orders"),
+                 F.sum(delta).cast("decimal(22,2)").alias("net_change"),
+                 F.sum(F.abs(delta)).cast("decimal(22,2)").alias("absolute_change")))
+
+
+def shop_member_points_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per business date and shop: memberships whose points changed since the previous date, and the
+    total change (a first setting from NULL counts from 0)."""
+    dated = read_table(spark, tables, SHOP_MEMBERS)
+    pairs = consecutive_pairs(key_days(dated, SHOP_MEMBER_KEYS), SHOP_MEMBER_KEYS, dated_days(dated))
+    both = (F.col("prev_row").isNotNull() & F.col(ROW).isNotNull()
+            & ~F.col("prev_conflict") & ~F.col(CONFLICT))
+    changed = both & ~F.col("prev_row.points").eqNullSafe(F.col("row.points"))
+    delta = F.coalesce(F.col("row.points"), F.lit(0)).cast("bigint") - F.coalesce(
+        F.col("prev_row.points"), F.lit(0)).cast("bigint")
+    return (pairs.where(changed).groupBy("date", "shop_id")
+            .agg(F.count(F.lit(1)).alias("members_changed"), F.sum(delta).alias("points_change")))
+
+
 # --- reference SQL --------------------------------------------------------------------------
 
 SNAPSHOT_KEY_QUALITY_SQL = (
@@ -246,6 +274,7 @@ _ORDER_PAIRS = (
     "j AS (SELECT coalesce(c.prev_date, p.date) AS prev_date, coalesce(p.next_date, c.date) AS date, "
     "p.id AS pid, c.id AS cid, p.conflict AS pc, c.conflict AS cc, "
     "p.status AS p_status, c.status AS c_status, p.pay_status AS p_pay, c.pay_status AS c_pay, "
+    "p.amount AS p_amount, c.amount AS c_amount, "
     "(" + " OR ".join(f"p.{v} IS DISTINCT FROM c.{v}" for v in _ORDER_VALUES) + ") AS differs "
     "FROM p FULL OUTER JOIN c ON p.id = c.id AND p.next_date = c.date) "
 )
@@ -299,3 +328,22 @@ HOT_SHOP_DETECTION_SQL = (
     "WHERE shop_id IS NOT NULL GROUP BY shop_id "
     "HAVING count(*) >= 0.05 * (SELECT count(*) FROM ods_trade_order)"
 )
+ORDER_AMOUNT_CORRECTIONS_SQL = (
+    _ORDER_PAIRS +
+    "SELECT prev_date, date, count(*) AS corrected_orders, "
+    "CAST(sum(c_amount - p_amount) AS DECIMAL(22,2)) AS net_change, "
+    "CAST(sum(abs(c_amount - p_amount)) AS DECIMAL(22,2)) AS absolute_change FROM j "
+    "WHERE pid IS NOT NULL AND cid IS NOT NULL AND NOT pc AND NOT cc AND p_amount IS DISTINCT FROM c_amount "
+    "GROUP BY prev_date, date"
+)
+SHOP_MEMBER_POINTS_CHANGES_SQL = (
+    "WITH days AS (SELECT date, lag(date) OVER (ORDER BY date) AS prev FROM (SELECT DISTINCT date FROM ods_shop_member)), "
+    "k AS (SELECT date, shop_id, member_id, count(*) > 1 AS conflict, min(points) AS points "
+    "FROM (SELECT DISTINCT * FROM ods_shop_member) GROUP BY date, shop_id, member_id), "
+    "p AS (SELECT k.*, d.date AS next_date FROM k JOIN days d ON d.prev = k.date), "
+    "c AS (SELECT k.* FROM k JOIN days d ON d.date = k.date WHERE d.prev IS NOT NULL) "
+    "SELECT c.date, c.shop_id, count(*) AS members_changed, "
+    "CAST(sum(CAST(coalesce(c.points, 0) AS BIGINT) - coalesce(p.points, 0)) AS BIGINT) AS points_change "
+    "FROM p JOIN c ON p.shop_id = c.shop_id AND p.member_id = c.member_id AND p.next_date = c.date "
+    "WHERE NOT p.conflict AND NOT c.conflict AND p.points IS DISTINCT FROM c.points GROUP BY c.date, c.shop_id"
+)

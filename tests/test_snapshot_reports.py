@@ -14,6 +14,8 @@ CASES = [
     (sr.late_snapshot_rows, sr.LATE_SNAPSHOT_ROWS_SQL),
     (sr.daily_status_counts_by_shop, sr.DAILY_STATUS_COUNTS_BY_SHOP_SQL),
     (sr.hot_shop_detection, sr.HOT_SHOP_DETECTION_SQL),
+    (sr.order_amount_corrections, sr.ORDER_AMOUNT_CORRECTIONS_SQL),
+    (sr.shop_member_points_changes, sr.SHOP_MEMBER_POINTS_CHANGES_SQL),
 ]
 
 
