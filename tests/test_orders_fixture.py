@@ -52,7 +52,7 @@ def test_three_days_in_memory(spark, sf001):
     assert parts.exceptAll(h2).count() == 0 and h2.exceptAll(parts).count() == 0
 
 
-def test_three_days_stored(spark, sf001):
+def test_three_days_stored(spark, sf001, capsys):
     s0, s1, s2 = snapshots(spark, sf001)
     db = work_database(spark, "orders-fixture")
     hist, snap = f"{db}.order_history", f"{db}.order_snapshots"
@@ -61,6 +61,10 @@ def test_three_days_stored(spark, sf001):
         .write.partitionBy("date").saveAsTable(snap)
     preview = merge_history_tables(spark, hist, snap, KEYS, TRACKED, "20240101")
     assert counts(preview) == (13_500, 4_500) and counts(spark.table(hist)) == (13_500, 0)
+    # Only partition 20240101 of the snapshot table is read.
+    preview.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(date" in plan and "(date" in plan and "= 20240101)]" in plan
     refresh_history_table(spark, hist, snap, KEYS, TRACKED, "20240101")
     refresh_history_table(spark, hist, snap, KEYS, TRACKED, "20240102")
     assert counts(spark.table(hist)) == (15_000, 7_500)
