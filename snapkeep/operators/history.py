@@ -232,8 +232,14 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 
 def as_of(history: DataFrame, instant: str, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Versions that contain ``instant`` (start <= T <= end, open end unbounded), distinct per version."""
+    """Versions that contain ``instant`` (start <= T <= end, open end unbounded), one row per (key, start).
+
+    Identical repeats count once; if a damaged history holds two different
+    versions with the same key and start, the smallest of their values is shown.
+    """
     h = normalize_bounds(history)
     t = F.lit(instant).cast("timestamp_ntz")
     hit = (F.col(START) <= t) & (F.col(END).isNull() | (t <= F.col(END)))
-    return h.where(hit).select(*keys, START, *columns).dropDuplicates([*keys, START])
+    values = F.min(F.struct(*[F.col(c) for c in columns])).alias("_v")
+    return (h.where(hit).groupBy(*keys, START).agg(values)
+            .select(*keys, START, *[F.col("_v")[c].alias(c) for c in columns]))

@@ -41,7 +41,9 @@ def overlap_pairs(intervals: DataFrame, keys: list[str]) -> DataFrame:
     A sweep over start and end events in time order: when an interval starts,
     the intervals of its key that started before it and have not ended
     strictly before it overlap it.  No pairs are materialized, so a key with
-    many versions costs a sort, not a quadratic join.
+    many versions costs a sort, not a quadratic join.  A history opens at most
+    one version per key and business date, so a key's window is bounded by the
+    number of business dates, not by the size of the table.
     """
     starts = intervals.select(*keys, F.col(START).alias("t"), F.lit(0).alias("kind"))
     ends = intervals.where(F.col(END).isNotNull()).select(*keys, F.col(END).alias("t"), F.lit(1).alias("kind"))
