@@ -51,3 +51,53 @@ def test_jdbc_bounds_query_quotes_the_column():
     assert src.reader_options()["fetchsize"] == "10000"
     with pytest.raises(ValueError):
         src.bounds_query("id`; DROP")
+
+
+class _Recorder:
+    """Stands in for ``spark.read``: records the JDBC calls a source makes (no database is contacted)."""
+
+    def __init__(self, bounds=(5, 94)):
+        self.calls, self.opts, self.bounds = [], {}, bounds
+
+    @property
+    def read(self):
+        return self
+
+    def format(self, name):
+        self.opts["format"] = name
+        return self
+
+    def options(self, **kw):
+        self.opts.update(kw)
+        return self
+
+    def option(self, k, v):
+        self.opts[k] = v
+        return self
+
+    def load(self):
+        return self
+
+    def collect(self):
+        return [self.bounds]
+
+    def jdbc(self, url, table, **kw):
+        self.calls.append((url, table, kw))
+        return "frame"
+
+
+def test_jdbc_split_read_passes_bounds_and_range_count():
+    spark = _Recorder(bounds=(5, 94))
+    src = JdbcSource("jdbc:mysql://db:3306/shop", "`shop`.`orders`", {"user": "u", "fetchsize": "500"})
+    df, split = read_source(spark, src, "id", 25)
+    assert spark.opts["format"] == "jdbc" and spark.opts["query"] == "SELECT MIN(`id`), MAX(`id`) FROM `shop`.`orders`"
+    url, table, kw = spark.calls[-1]
+    assert (url, table, df) == ("jdbc:mysql://db:3306/shop", "`shop`.`orders`", "frame")
+    assert (kw["column"], kw["lowerBound"], kw["upperBound"], kw["numPartitions"]) == ("id", 5, 95, 3)
+    assert kw["properties"]["fetchsize"] == "500" and kw["properties"]["user"] == "u"
+
+
+def test_jdbc_read_without_values_is_unsplit():
+    spark = _Recorder(bounds=(None, None))
+    df, split = read_source(spark, JdbcSource("jdbc:x", "t"), "id", 25)
+    assert split.num_partitions == 1 and "column" not in spark.calls[-1][2]
