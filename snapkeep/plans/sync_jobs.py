@@ -3,23 +3,24 @@
 The run log says which tables to copy and how (dated or full, split column,
 key span).  For each requested (db, tb) the parameters of its last run that
 business date are used; tables without a registered source are reported, not
-loaded.  Independent tables load concurrently from a small thread pool; each
-load is its own set of Spark jobs (read, stage, write).
+loaded.  Shards of one table (same table name in several databases) land in
+one target together.  Independent targets load concurrently from a small
+thread pool; each load is its own set of Spark jobs (read, stage, write).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapkeep.plans.loads import sync_table
+from snapkeep.plans.loads import load_table
 from snapkeep.plans.run_log import distinct_runs, run_parameters
 from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
-from snapkeep.sources.jdbc import DEFAULT_SPAN, FrameSource, JdbcSource
+from snapkeep.sources.jdbc import DEFAULT_SPAN, FrameSource, JdbcSource, read_source
 
 REPORT_SCHEMA = ("db string, tb string, target_table string, dated boolean, business_date string, "
                  "split_column string, ranges int, rows_loaded bigint, status string")
@@ -38,29 +39,57 @@ def requested_loads(runs: DataFrame, business_date: str) -> list[dict]:
     return [r.asDict() for r in last.orderBy("db", "tb").collect()]
 
 
+def default_target_name(db: str, tb: str) -> str:
+    """Warehouse copy of source table ``tb``: ``ods_<tb>``; shards of one table share it."""
+    return f"ods_{tb}"
+
+
 def sync_requested(spark: SparkSession, runs: DataFrame, sources: Mapping[tuple[str, str], FrameSource | JdbcSource],
-                   database: str, business_date: str, parallel_tables: int = 4) -> DataFrame:
-    """Load every table requested for ``business_date``; returns one report row per table."""
-    def load(req: dict) -> tuple:
-        target = f"{database}.{req['target_table']}"
-        source = sources.get((req["db"], req["tb"]))
-        split_column = req["split_column"]
-        if source is None:
-            return (req["db"], req["tb"], target, req["dated"], business_date, split_column, None, None,
-                    "no source registered")
-        res = sync_table(spark, source, target, business_date if req["dated"] else None, split_column,
-                         req["per_partition_num"] or DEFAULT_SPAN)
+                   database: str, business_date: str, parallel_tables: int = 4,
+                   target_name: Callable[[str, str], str] = default_target_name) -> DataFrame:
+    """Load every table requested for ``business_date``; returns one report row per request.
+
+    Requests whose sources map to the same target (shards of one table in
+    several databases) are read separately and loaded together in one write,
+    so they never overwrite each other.  Different targets load concurrently.
+    """
+    groups: dict[str, list[dict]] = {}
+    report: list[tuple] = []
+    for req in requested_loads(runs, business_date):
+        target = f"{database}.{target_name(req['db'], req['tb'])}"
+        if (req["db"], req["tb"]) not in sources:
+            report.append((req["db"], req["tb"], target, req["dated"], business_date, req["split_column"], None,
+                           None, "no source registered"))
+        else:
+            groups.setdefault(target, []).append(req)
+
+    def load(target: str, reqs: list[dict]) -> list[tuple]:
+        dated = {r["dated"] for r in reqs}
+        if len(dated) > 1:
+            return [(r["db"], r["tb"], target, r["dated"], business_date, r["split_column"], None, None,
+                     "dated and full requests for one target") for r in reqs]
+        extracts, ranges = [], []
+        for r in reqs:
+            df, split = read_source(spark, sources[(r["db"], r["tb"])], r["split_column"],
+                                    r["per_partition_num"] or DEFAULT_SPAN)
+            extracts.append(df)
+            ranges.append(split.num_partitions if split else 1)
+        extract = extracts[0]
+        for other in extracts[1:]:
+            extract = extract.unionByName(other)
+        is_dated = dated.pop()
+        load_table(spark, extract, target, business_date if is_dated else None)
         loaded = spark.table(target)
-        if req["dated"]:
+        if is_dated:
             loaded = loaded.where(F.col("date") == business_date)
-        ranges = res.split.num_partitions if res.split else 1
-        return (req["db"], req["tb"], target, req["dated"], business_date, split_column, ranges, loaded.count(),
-                "loaded")
+        n = loaded.count()
+        return [(r["db"], r["tb"], target, is_dated, business_date, r["split_column"], k, n, "loaded")
+                for r, k in zip(reqs, ranges)]
 
-    requests = requested_loads(runs, business_date)
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        rows = list(pool.map(load, requests))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        for rows in pool.map(lambda item: load(*item), groups.items()):
+            report.extend(rows)
+    return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def sync_all_sources_daily(spark: SparkSession, tables: str) -> DataFrame:

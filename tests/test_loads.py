@@ -112,3 +112,23 @@ def test_alignment_matches_names_ignoring_case(spark):
     src = spark.createDataFrame([(1, "a", 3)], "ID int, Name string, extra int")
     out = align_to_target(src, spark.createDataFrame([], "id bigint, name string").schema)
     assert out.columns == ["id", "name"] and out.schema["id"].dataType.simpleString() == "bigint"
+
+
+def test_scheduled_sync_loads_shards_of_one_table_together(spark, db):
+    from snapkeep.plans.sync_jobs import sync_requested
+    from snapkeep.sources.jdbc import FrameSource
+
+    # Made-up run log: two shards of one table and a table without a source, all for 20240102.
+    runs = spark.createDataFrame([
+        (1, "d0", "t", ["db=s0", "tb=orders", "inc=1", "date=20240102"], None, 1, "success"),
+        (2, "d1", "t", ["db=s1", "tb=orders", "inc=1", "date=20240102"], None, 1, "success"),
+        (3, "d2", "t", ["db=s2", "tb=other", "date=20240102"], None, 1, "success"),
+    ], "run_id bigint, dag_id string, task_id string, argv array<string>, execution_date string, "
+       "try_number int, state string").withColumn("queued_at", F.current_timestamp().cast("timestamp_ntz"))
+    shard0 = spark.createDataFrame([(1, "a", dec(1))], TARGET)
+    shard1 = spark.createDataFrame([(2, "b", dec(2)), (3, "c", dec(3))], TARGET)
+    report = sync_requested(spark, runs, {("s0", "orders"): FrameSource(shard0), ("s1", "orders"): FrameSource(shard1)},
+                            db, "20240102")
+    status = {(r["db"], r["status"], r["rows_loaded"]) for r in report.collect()}
+    assert status == {("s0", "loaded", 3), ("s1", "loaded", 3), ("s2", "no source registered", None)}
+    assert rows_of(spark, f"{db}.ods_orders", D2) == [(1, "a", dec(1), D2), (2, "b", dec(2), D2), (3, "c", dec(3), D2)]
