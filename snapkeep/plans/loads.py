@@ -112,13 +112,14 @@ class SyncResult:
 def sync_table(spark: SparkSession, source: FrameSource | JdbcSource, target: str, date: str | None = None,
                split_column: str | None = None, span: int | None = None,
                max_partitions: int = DEFAULT_MAX_PARTITIONS, partition_column: str = PARTITION_COLUMN,
-               fmt: str = DEFAULT_FORMAT) -> SyncResult:
+               fmt: str = DEFAULT_FORMAT, boundaries: list[int] | None = None) -> SyncResult:
     """Copy a source table into ``target`` in one call: read (whole or split), stage, then write.
 
-    Nothing is incremental: the whole source is read every time.
+    Nothing is incremental: the whole source is read every time.  ``boundaries``
+    replaces the key-span split with ranges cut at those keys.
     """
     span = span or DEFAULT_SPAN
-    extract, split = read_source(spark, source, split_column, span, max_partitions)
+    extract, split = read_source(spark, source, split_column, span, max_partitions, boundaries)
     load_table(spark, extract, target, date, partition_column, fmt)
     return SyncResult(target, date, split)
 

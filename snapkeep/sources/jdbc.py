@@ -80,6 +80,42 @@ def range_index(column: Column, split: RangeSplit) -> Column:
     return F.coalesce(F.least(F.greatest(raw, F.lit(0)), F.lit(split.num_partitions - 1)), F.lit(0)).cast("int")
 
 
+def boundary_predicates(column: str, boundaries: list[int], quote: str = "`") -> list[str]:
+    """WHERE clauses for ranges cut at ``boundaries``: ``(-inf, b1)`` with NULLs, ``[b1, b2)``, ..., ``[bk, +inf)``.
+
+    Every row satisfies exactly one clause, so reading all of them returns the whole table.
+    """
+    if quote in column:
+        raise ValueError(f"bad column name {column!r}")
+    cuts = sorted({int(b) for b in boundaries})
+    c = f"{quote}{column}{quote}"
+    if not cuts:
+        return ["1 = 1"]
+    preds = [f"{c} < {cuts[0]} OR {c} IS NULL"]
+    preds += [f"{c} >= {lo} AND {c} < {hi}" for lo, hi in zip(cuts, cuts[1:])]
+    preds.append(f"{c} >= {cuts[-1]}")
+    return preds
+
+
+def boundary_index(column: Column, boundaries: list[int]) -> Column:
+    """The range a key falls in when cut at ``boundaries`` (the number of boundaries <= key); NULL -> 0."""
+    cuts = F.array(*[F.lit(int(b)) for b in sorted({int(b) for b in boundaries})])
+    return F.coalesce(F.size(F.filter(cuts, lambda b: b <= column)), F.lit(0))
+
+
+def balanced_boundaries(df: DataFrame, column: str, ranges: int, accuracy: int = 10_000) -> list[int]:
+    """Keys that cut ``df`` into ``ranges`` ranges of about equal rows (approximate percentiles).
+
+    Run it on a copy that has nearly the same keys as the source (yesterday's
+    dated copy, say) to plan a balanced read without scanning the source.
+    """
+    if ranges < 2:
+        return []
+    probs = [k / ranges for k in range(1, ranges)]
+    row = df.agg(F.percentile_approx(column, probs, accuracy)).collect()[0][0]
+    return sorted({int(b) for b in (row or []) if b is not None})
+
+
 def _check_numeric(df: DataFrame, column: str) -> None:
     if column not in df.columns:
         raise ValueError(f"no split column {column!r}")
@@ -104,6 +140,11 @@ class FrameSource:
         _check_numeric(self.df, split.column)
         return self.df.repartition(range_index(F.col(split.column), split))
 
+    def read_at(self, column: str, boundaries: list[int]) -> DataFrame:
+        """Rows clustered by the ranges that ``boundaries`` cut, each range read by one task."""
+        _check_numeric(self.df, column)
+        return self.df.repartitionByRange(len(set(boundaries)) + 1, boundary_index(F.col(column), boundaries))
+
 
 @dataclass
 class JdbcSource:
@@ -145,11 +186,28 @@ class JdbcSource:
                                upperBound=split.upper, numPartitions=split.num_partitions, properties=props)
 
 
+    def read_at(self, spark: SparkSession, column: str, boundaries: list[int]) -> DataFrame:
+        """One connection per range cut at ``boundaries`` (row-balanced when they are quantiles)."""
+        return spark.read.jdbc(self.url, self.table, predicates=boundary_predicates(column, boundaries, self.quote),
+                               properties=self.reader_options())
+
+
 def read_source(spark: SparkSession, source: FrameSource | JdbcSource, split_column: str | None = None,
-                span: int = DEFAULT_SPAN, max_partitions: int = DEFAULT_MAX_PARTITIONS) -> tuple[DataFrame, RangeSplit | None]:
-    """Read a source whole, or split on ``split_column`` after computing its bounds."""
+                span: int = DEFAULT_SPAN, max_partitions: int = DEFAULT_MAX_PARTITIONS,
+                boundaries: list[int] | None = None) -> tuple[DataFrame, RangeSplit | None]:
+    """Read a source whole, split on ``split_column`` after computing its bounds, or cut at ``boundaries``.
+
+    With ``boundaries`` (for example from ``balanced_boundaries`` over yesterday's
+    copy) no bounds query is needed and the ranges hold about equal rows.
+    """
     if split_column is None:
         return (source.read(spark) if isinstance(source, JdbcSource) else source.read()), None
+    if boundaries is not None:
+        cuts = sorted({int(b) for b in boundaries})
+        split = RangeSplit(split_column, cuts[0] if cuts else None, cuts[-1] if cuts else None, len(cuts) + 1)
+        df = (source.read_at(spark, split_column, cuts) if isinstance(source, JdbcSource)
+              else source.read_at(split_column, cuts))
+        return df, split
     lo, hi = source.bounds(spark, split_column) if isinstance(source, JdbcSource) else source.bounds(split_column)
     split = plan_split(split_column, lo, hi, span, max_partitions)
     df = source.read(spark, split) if isinstance(source, JdbcSource) else source.read(split)

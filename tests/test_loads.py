@@ -132,3 +132,15 @@ def test_scheduled_sync_loads_shards_of_one_table_together(spark, db):
     status = {(r["db"], r["status"], r["rows_loaded"]) for r in report.collect()}
     assert status == {("s0", "loaded", 3), ("s1", "loaded", 3), ("s2", "no source registered", None)}
     assert rows_of(spark, f"{db}.ods_orders", D2) == [(1, "a", dec(1), D2), (2, "b", dec(2), D2), (3, "c", dec(3), D2)]
+
+
+def test_sync_with_quantile_boundaries_from_an_older_copy(spark, db):
+    from snapkeep.plans.loads import sync_table
+    from snapkeep.sources.jdbc import FrameSource, balanced_boundaries
+
+    older = spark.createDataFrame([(i, "x", dec(i)) for i in range(100)], TARGET)
+    source = spark.createDataFrame([(i, "y", dec(i)) for i in range(105)], TARGET)
+    cuts = balanced_boundaries(older, "id", 4)
+    res = sync_table(spark, FrameSource(source), f"{db}.bal", date=D1, split_column="id", boundaries=cuts)
+    assert res.split.num_partitions == 4
+    assert spark.table(f"{db}.bal").count() == 105

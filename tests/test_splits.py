@@ -101,3 +101,28 @@ def test_jdbc_read_without_values_is_unsplit():
     spark = _Recorder(bounds=(None, None))
     df, split = read_source(spark, JdbcSource("jdbc:x", "t"), "id", 25)
     assert split.num_partitions == 1 and "column" not in spark.calls[-1][2]
+
+
+def test_balanced_boundaries_cover_every_row_once(spark):
+    from snapkeep.sources.jdbc import balanced_boundaries, boundary_index, boundary_predicates
+
+    # Made-up keys: dense small ids, a gap, outliers and NULLs.
+    keys = list(range(1000)) + [10**12, 10**12 + 1] + [None] * 3
+    df = spark.createDataFrame([(k,) for k in keys], "id bigint")
+    cuts = balanced_boundaries(df, "id", 4)
+    assert len(cuts) == 3 and all(200 <= c <= 800 for c in cuts)
+    out = FrameSource(df).read_at("id", cuts)
+    assert sorted(out.collect(), key=str) == sorted(df.collect(), key=str)
+    sizes = [r[1] for r in df.groupBy(boundary_index(F.col("id"), cuts).alias("i")).count().orderBy("i").collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 20
+    df.createOrReplaceTempView("keys")
+    per_predicate = [spark.sql(f"SELECT count(*) FROM keys WHERE {p.replace('`', '')}").collect()[0][0]
+                     for p in boundary_predicates("id", cuts)]
+    assert per_predicate == sizes
+
+
+def test_jdbc_read_at_boundaries_sends_one_predicate_per_range():
+    spark = _Recorder()
+    JdbcSource("jdbc:x", "t").read_at(spark, "id", [30, 10])
+    preds = spark.calls[-1][2]["predicates"]
+    assert preds == ["`id` < 10 OR `id` IS NULL", "`id` >= 10 AND `id` < 30", "`id` >= 30"]
