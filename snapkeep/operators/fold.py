@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from snapkeep.functions.compare import same_tracked
 from snapkeep.functions.dates import closing_instant, opening_instant, validate_business_date
-from snapkeep.operators.history import BOUNDS, END, START, _null_key, bootstrap_history, normalize_bounds
+from snapkeep.operators.history import BOUNDS, END, START, bootstrap_history, normalize_bounds, null_key
+from snapkeep.session import ensure_checkpoint_dir
 
 _ROW = "_snapkeep_row"
 _ROWX = "_snapkeep_row_max"
@@ -43,15 +44,6 @@ class FoldResult:
     stopped_at: str | None
 
 
-def ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        sc.setCheckpointDir(root)
-
-
 def rows_per_key_day(dated: DataFrame, keys: Sequence[str], dates: Sequence[str],
                      partition_column: str = "date") -> DataFrame:
     """One row per (key, date): the min and max row struct, equal unless the key conflicts that day.
@@ -67,7 +59,7 @@ def rows_per_key_day(dated: DataFrame, keys: Sequence[str], dates: Sequence[str]
 
 def first_failing_date(per_day: DataFrame, keys: Sequence[str], partition_column: str = "date") -> str | None:
     """Earliest date holding a NULL key or a key with two different rows (a one-row result)."""
-    bad = _null_key(keys) | ~F.col(_ROW).eqNullSafe(F.col(_ROWX))
+    bad = null_key(keys) | ~F.col(_ROW).eqNullSafe(F.col(_ROWX))
     return per_day.where(bad).agg(F.min(partition_column)).collect()[0][0]
 
 
@@ -111,7 +103,7 @@ def fold_days(history: DataFrame, dated: DataFrame, keys: Sequence[str], tracked
               .groupBy(*keys)
               .agg(F.min(F.struct(row.alias("r"), F.col(START).alias("s"))).alias("_lo"),
                    F.max(F.struct(row.alias("r"), F.col(START).alias("s"))).alias("_hi")))
-    check = (F.when(_null_key(keys), F.raise_error(F.lit("NULL key among open versions")))
+    check = (F.when(null_key(keys), F.raise_error(F.lit("NULL key among open versions")))
              .when(~F.col("_lo").eqNullSafe(F.col("_hi")),
                    F.raise_error(F.lit("history holds different open versions for one key")))
              .otherwise(F.lit(True)))

@@ -96,7 +96,7 @@ def bootstrap_history(snapshot: DataFrame, keys: Sequence[str], start_column: st
     if start_column not in snapshot.columns:
         raise ValueError(f"snapshot has no {start_column!r} column to start versions from")
     one = _one_row_per_key(snapshot, keys, values, _S, _SX)
-    check = (F.when(_null_key(keys), F.raise_error(F.lit("NULL key in the snapshot")))
+    check = (F.when(null_key(keys), F.raise_error(F.lit("NULL key in the snapshot")))
              .when(~F.col(_S).eqNullSafe(F.col(_SX)),
                    F.raise_error(F.concat(F.lit("snapshot holds different rows for key "), _key_text(keys))))
              .otherwise(F.lit(True)))
@@ -111,7 +111,7 @@ def _one_row_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
     return df.groupBy(*keys).agg(F.min(row).alias(lo), F.max(row).alias(hi))
 
 
-def _null_key(keys: Sequence[str]) -> Column:
+def null_key(keys: Sequence[str]) -> Column:
     cond = F.lit(False)
     for k in keys:
         cond = cond | F.col(k).isNull()
@@ -133,7 +133,7 @@ def keyed_pair(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], tra
     h = _one_row_per_key(open_rows, keys, [*values, START], _H, _HX)
     s = _one_row_per_key(snapshot.select(*keys, *values), keys, values, _S, _SX)
     joined = h.join(s, list(keys), "full")
-    check = (F.when(_null_key(keys), F.raise_error(F.lit("NULL key in the history or the snapshot")))
+    check = (F.when(null_key(keys), F.raise_error(F.lit("NULL key in the history or the snapshot")))
              .when(~F.col(_S).eqNullSafe(F.col(_SX)),
                    F.raise_error(F.concat(F.lit("snapshot holds different rows for key "), _key_text(keys))))
              .when(~F.col(_H).eqNullSafe(F.col(_HX)),

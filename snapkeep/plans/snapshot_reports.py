@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from snapkeep.functions.compare import blank_text, same_tracked, same_value
 from snapkeep.functions.dates import opening_instant
-from snapkeep.operators.fold import ensure_checkpoint_dir
 from snapkeep.operators.snapshots import CONFLICT, ROW, consecutive_pairs, key_days
 from snapkeep.plans import publish as P
-from snapkeep.session import work_database
+from snapkeep.session import ensure_checkpoint_dir, work_database
 from snapkeep.sources.files import read_table
 from snapkeep.sources.warehouse import dated_days
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -19,6 +19,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(df: DataFrame) -> None:
+    """Point ``DataFrame.checkpoint()`` at the checkpoint root when the context has no folder yet."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint root (not created here)."""
     return f"{checkpoint_root(spark)}/snapkeep/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,4 +1,3 @@
-import duckdb
 import pytest
 
 from snapkeep.plans import snapshot_reports as sr
