@@ -87,8 +87,17 @@ def refresh_history_table(spark: SparkSession, history_table: str, snapshot_tabl
     """Fold business date ``date`` into the stored history and publish it.
 
     Re-running the same date leaves the history as one run would; a run stopped
-    after staging is completed by the next run without recomputing.
+    after staging is completed by the next run without recomputing.  A history
+    in the segmented layout is refreshed in place of its open versions only.
     """
+    from snapkeep.plans import segmented_history as S
+
+    if S.is_segmented(spark, history_table):
+        snapshot_date = kw.get("snapshot_date") or date
+        snapshot = _snapshot_of(spark, snapshot_table, snapshot_date, kw.get("partition_column", PARTITION_COLUMN))
+        S.refresh_segmented(spark, history_table, snapshot, keys, tracked, date,
+                            kw.get("blank_equals_null", True))
+        return
     if not P.staged_for(spark, history_table, f"refresh:{date}"):
         stage_refresh(spark, history_table, snapshot_table, keys, tracked, date, **kw)
     P.swap(spark, history_table)
