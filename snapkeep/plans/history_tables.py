@@ -120,7 +120,13 @@ def backfill_history_table(spark: SparkSession, history: DataFrame, dated: DataF
     """Fold ``dates`` in ascending order into ``history`` and write the result to ``target``.
 
     ``history`` may be ``spark.table(target)`` itself; staging makes that safe.
+    A segmented ``target`` folds its own open versions instead (``history`` is
+    then ignored) and writes only the versions the fold closes and opens.
     """
+    from snapkeep.plans import segmented_history as S
+
+    if S.is_segmented(spark, target):
+        return S.fold_segmented(spark, target, dated, keys, tracked, dates, partition_column)
     res = fold_days(history, dated, keys, tracked, dates, partition_column=partition_column)
     return write_fold(spark, res, target, fmt)
 
