@@ -146,9 +146,11 @@ HISTORY_CURRENT_VERSIONS_SQL = "WITH " + HISTORY_CTE + " SELECT * FROM hist WHER
 HISTORY_LEGACY_NORMALIZE_SQL = "WITH " + HISTORY_CTE + " SELECT * FROM hist"
 ORDER_STATUS_AS_OF_SQL = (
     "WITH " + HISTORY_CTE + " "
-    "SELECT DISTINCT id, start_at, status, pay_status FROM hist "
+    "SELECT id, start_at, "
+    "first(status ORDER BY status NULLS FIRST, pay_status NULLS FIRST) AS status, "
+    "first(pay_status ORDER BY status NULLS FIRST, pay_status NULLS FIRST) AS pay_status FROM hist "
     "WHERE start_at <= TIMESTAMP '2024-02-15 12:00:00' "
-    "AND (expired_at IS NULL OR TIMESTAMP '2024-02-15 12:00:00' <= expired_at)"
+    "AND (expired_at IS NULL OR TIMESTAMP '2024-02-15 12:00:00' <= expired_at) GROUP BY id, start_at"
 )
 
 
