@@ -186,7 +186,8 @@ def compare_reads(range_read: DataFrame, snapshot: DataFrame, key: str, split) -
 
     A split read opens one connection per range, each at its own moment, so a
     table written during the read can come back with keys missing, repeated or
-    changed relative to any single moment.  Columns: range_index, range_rows,
+    changed relative to any single moment.  Rows are matched on ``key`` and
+    placed in the range of ``split.column``.  Columns: range_index, range_rows,
     snapshot_rows, missing (keys only in the snapshot), extra (keys only in the
     split read), changed (keys whose rows differ), consistent.
     """
@@ -199,7 +200,8 @@ def compare_reads(range_read: DataFrame, snapshot: DataFrame, key: str, split) -
 
     j = per_key(range_read, "r").join(per_key(snapshot, "s"), key, "full")
     differs = (~F.col("r").eqNullSafe(F.col("s"))) | (~F.col("r").eqNullSafe(F.col("r_max"))) | (F.col("r_n") != F.col("s_n"))
-    out = j.groupBy(range_index(F.col(key), split).cast("bigint").alias("range_index")).agg(
+    where = F.coalesce(F.col(f"r.{split.column}"), F.col(f"s.{split.column}"))
+    out = j.groupBy(range_index(where, split).cast("bigint").alias("range_index")).agg(
         F.coalesce(F.sum("r_n"), F.lit(0)).cast("bigint").alias("range_rows"),
         F.coalesce(F.sum("s_n"), F.lit(0)).cast("bigint").alias("snapshot_rows"),
         F.count(F.when(F.col("r").isNull(), 1)).alias("missing"),
