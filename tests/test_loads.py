@@ -144,3 +144,14 @@ def test_sync_with_quantile_boundaries_from_an_older_copy(spark, db):
     res = sync_table(spark, FrameSource(source), f"{db}.bal", date=D1, split_column="id", boundaries=cuts)
     assert res.split.num_partitions == 4
     assert spark.table(f"{db}.bal").count() == 105
+
+
+def test_extract_failing_midway_leaves_the_target(spark, db):
+    t = seeded(spark, db, dated=True)
+    # A made-up source read that breaks partway, as a dropped connection would.
+    broken = spark.createDataFrame([(i, "x", dec(i)) for i in range(10)], TARGET).withColumn(
+        "name", F.when(F.col("id") == 7, F.raise_error(F.lit("connection reset"))).otherwise(F.col("name")))
+    with pytest.raises(Exception):
+        load_table(spark, broken, t, D2)
+    assert rows_of(spark, t, D2) == [(1, "a", dec(1), D2), (2, "b", dec(2), D2)]
+    assert not spark.catalog.tableExists(t + "__extract")
