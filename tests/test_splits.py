@@ -46,6 +46,7 @@ def test_text_split_column_is_an_error(spark):
 
 
 def test_jdbc_bounds_query_quotes_the_column():
+    # Made-up connection settings; nothing connects.
     src = JdbcSource("jdbc:mysql://db:3306/shop", "`shop`.`orders`", {"user": "u"})
     assert src.bounds_query("id") == "SELECT MIN(`id`), MAX(`id`) FROM `shop`.`orders`"
     assert src.reader_options()["fetchsize"] == "10000"
@@ -88,6 +89,7 @@ class _Recorder:
 
 def test_jdbc_split_read_passes_bounds_and_range_count():
     spark = _Recorder(bounds=(5, 94))
+    # Made-up connection settings; the recorder stands in for the reader.
     src = JdbcSource("jdbc:mysql://db:3306/shop", "`shop`.`orders`", {"user": "u", "fetchsize": "500"})
     df, split = read_source(spark, src, "id", 25)
     assert spark.opts["format"] == "jdbc" and spark.opts["query"] == "SELECT MIN(`id`), MAX(`id`) FROM `shop`.`orders`"
