@@ -13,7 +13,10 @@ n + 1 rows, so no task ever holds more than the dates of one key.
 
 Before folding, the first date on which some key has two different rows is
 found; the fold stops before it, exactly as a day-by-day fold that validates
-each date would.
+each date would.  That search compares 64-bit row fingerprints, so it
+shuffles only keys and two numbers per (key, date); the fold itself compares
+whole rows and fails loudly should a fingerprint collision have hidden a
+conflict, so a wrong fold is never published.
 """
 
 from __future__ import annotations
@@ -27,7 +30,6 @@ from pyspark.sql import functions as F
 from snapkeep.functions.compare import same_tracked
 from snapkeep.functions.dates import closing_instant, opening_instant, validate_business_date
 from snapkeep.operators.history import BOUNDS, END, START, bootstrap_history, normalize_bounds, null_key
-from snapkeep.session import ensure_checkpoint_dir
 
 _ROW = "_snapkeep_row"
 _ROWX = "_snapkeep_row_max"
@@ -57,9 +59,26 @@ def rows_per_key_day(dated: DataFrame, keys: Sequence[str], dates: Sequence[str]
             .agg(F.min(row).alias(_ROW), F.max(row).alias(_ROWX)))
 
 
-def first_failing_date(per_day: DataFrame, keys: Sequence[str], partition_column: str = "date") -> str | None:
-    """Earliest date holding a NULL key or a key with two different rows (a one-row result)."""
-    bad = null_key(keys) | ~F.col(_ROW).eqNullSafe(F.col(_ROWX))
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """64-bit hash of a row; each value is followed by its NULL flag so (NULL, 'x') and ('x', NULL) differ."""
+    parts = []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(*parts)
+
+
+def first_failing_date(dated: DataFrame, keys: Sequence[str], dates: Sequence[str],
+                       partition_column: str = "date") -> str | None:
+    """Earliest of ``dates`` holding a NULL key or a key with two different rows (one small result row).
+
+    Hash-aggregated on fixed-width fingerprints: repeats collapse map-side and
+    only (key, date, two longs) cross the shuffle.
+    """
+    values = [c for c in dated.columns if c not in keys and c != partition_column]
+    fp = row_fingerprint(values)
+    per_day = (dated.where(F.col(partition_column).isin(list(dates)))
+               .groupBy(*keys, partition_column).agg(F.min(fp).alias("_lo"), F.max(fp).alias("_hi")))
+    bad = null_key(keys) | (F.col("_lo") != F.col("_hi"))
     return per_day.where(bad).agg(F.min(partition_column)).collect()[0][0]
 
 
@@ -68,9 +87,8 @@ def fold_days(history: DataFrame, dated: DataFrame, keys: Sequence[str], tracked
               closed_rows_distinct: bool = False) -> FoldResult:
     """Fold ``dates`` (in ascending order) of the dated table into ``history``.
 
-    The per-(key, date) reduction is checkpointed to the shared checkpoint
-    folder, so finding the stop date and folding read it once and the lineage
-    stays short.
+    The dated rows are read twice: once narrowly to find the stop date, once
+    to fold; nothing is materialized in between.
     """
     dates = sorted({validate_business_date(d) for d in dates})
     history = normalize_bounds(history)
@@ -80,9 +98,7 @@ def fold_days(history: DataFrame, dated: DataFrame, keys: Sequence[str], tracked
         raise ValueError(f"history columns {history.columns} do not match the snapshot columns plus bounds")
     out_cols = [c for c in history.columns if c not in BOUNDS] + list(BOUNDS)
 
-    ensure_checkpoint_dir(dated)
-    per_day = rows_per_key_day(dated, keys, dates, partition_column).checkpoint()
-    stop = first_failing_date(per_day, keys, partition_column)
+    stop = first_failing_date(dated, keys, dates, partition_column)
     merged = [d for d in dates if stop is None or d < stop]
 
     closed = history.where(F.col(END).isNotNull()).select(*out_cols)
@@ -93,7 +109,10 @@ def fold_days(history: DataFrame, dated: DataFrame, keys: Sequence[str], tracked
                           [], stop)
 
     day_index = F.create_map(*[x for i, d in enumerate(merged, start=1) for x in (F.lit(d), F.lit(i))])
-    days = (per_day.where(F.col(partition_column).isin(merged))
+    exact = F.when(~F.col(_ROW).eqNullSafe(F.col(_ROWX)), F.raise_error(F.concat(
+        F.lit("a key has two different rows on "), F.col(partition_column),
+        F.lit(" although their fingerprints agree")))).otherwise(F.lit(True))
+    days = (rows_per_key_day(dated, keys, merged, partition_column).where(exact)
             .select(*keys, day_index[F.col(partition_column)].alias(_IDX), F.col(_ROW),
                     F.lit(None).cast("timestamp_ntz").alias(_HSTART)))
 
@@ -150,9 +169,7 @@ def rebuild_from_days(dated: DataFrame, keys: Sequence[str], tracked: Sequence[s
     """History from dated snapshots alone: bootstrap from the first date, then fold the rest."""
     dates = sorted({validate_business_date(d) for d in dates})
     first, rest = dates[0], dates[1:]
-    ensure_checkpoint_dir(dated)
-    boot_day = rows_per_key_day(dated, keys, [first], partition_column).checkpoint()
-    if first_failing_date(boot_day, keys, partition_column) is not None:
+    if first_failing_date(dated, keys, [first], partition_column) is not None:
         empty = bootstrap_history(dated.where(F.lit(False)).drop(partition_column), keys, start_column)
         return FoldResult(empty, [], first)
     boot = bootstrap_history(dated.where(F.col(partition_column) == first).drop(partition_column),

@@ -65,3 +65,10 @@ def test_overlap_sweep_matches_pairwise_count(spark, raw):
             if a[1] <= b_end and b[1] <= a_end:
                 want[a[0]] = want.get(a[0], 0) + 1
     assert got == want
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    from snapkeep.operators.fold import row_fingerprint
+
+    df = spark.createDataFrame([(None, "x"), ("x", None), ("x", "x"), (None, None)], "a string, b string")
+    assert df.select(row_fingerprint(["a", "b"])).distinct().count() == 4
