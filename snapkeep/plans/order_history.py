@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.operators import history as H
+from snapkeep.plans.history_tables import (backfill_history_table, create_history_table, normalize_history_table,
+                                           rebuild_history_table, refresh_history_table)
+from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
-from snapkeep.sources.warehouse import snapshot_day
+from snapkeep.sources.warehouse import dated_days, snapshot_day
 
 ORDER_KEYS = ("id",)
 ORDER_TRACKED = ("status", "pay_status")
@@ -158,16 +161,11 @@ ORDER_STATUS_AS_OF_SQL = (
 
 def refresh_order_history(spark: SparkSession, history_table: str, snapshot_table: str, date: str) -> None:
     """Daily job: fold business date ``date`` of the dated order table into the stored order history."""
-    from snapkeep.plans.history_tables import refresh_history_table
-
     refresh_history_table(spark, history_table, snapshot_table, ORDER_KEYS, ORDER_TRACKED, date)
 
 
 def order_history_bootstrap(spark: SparkSession, tables: str, date: str = MERGE_DATE) -> DataFrame:
     """Create a new order history table from day ``date``; each order opens at its creation time."""
-    from snapkeep.plans.history_tables import create_history_table
-    from snapkeep.session import work_database
-
     target = f"{work_database(spark, 'order_history')}.order_history"
     snapshot = snapshot_day(read_table(spark, tables, DATED_TABLE), date)
     create_history_table(spark, snapshot, target, ORDER_KEYS)
@@ -176,10 +174,6 @@ def order_history_bootstrap(spark: SparkSession, tables: str, date: str = MERGE_
 
 def order_history_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Fold every dated order copy, in date order, into the stored history and write the result."""
-    from snapkeep.plans.history_tables import backfill_history_table
-    from snapkeep.session import work_database
-    from snapkeep.sources.warehouse import dated_days
-
     dated = read_table(spark, tables, DATED_TABLE)
     target = f"{work_database(spark, 'order_history')}.order_history"
     backfill_history_table(spark, read_table(spark, tables, HISTORY_TABLE), dated, target,
@@ -189,10 +183,6 @@ def order_history_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 def order_history_rebuild(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild the order history from the dated copies alone and write it."""
-    from snapkeep.plans.history_tables import rebuild_history_table
-    from snapkeep.session import work_database
-    from snapkeep.sources.warehouse import dated_days
-
     dated = read_table(spark, tables, DATED_TABLE)
     target = f"{work_database(spark, 'order_history')}.order_history"
     rebuild_history_table(spark, dated, target, ORDER_KEYS, ORDER_TRACKED, dated_days(dated))
@@ -201,9 +191,6 @@ def order_history_rebuild(spark: SparkSession, tables: str) -> DataFrame:
 
 def history_legacy_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Migrate the stored order history to timestamp bounds in a new table, keeping every row."""
-    from snapkeep.plans.history_tables import normalize_history_table
-    from snapkeep.session import work_database
-
     target = f"{work_database(spark, 'order_history')}.order_history"
     normalize_history_table(spark, read_table(spark, tables, HISTORY_TABLE), target)
     return spark.table(target)

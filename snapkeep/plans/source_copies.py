@@ -14,7 +14,7 @@ from snapkeep.operators.alignment import align_to_target
 from snapkeep.plans.loads import sync_table
 from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
-from snapkeep.sources.jdbc import (DEFAULT_MAX_PARTITIONS, FrameSource, plan_split, read_source,
+from snapkeep.sources.jdbc import (DEFAULT_MAX_PARTITIONS, FrameSource, plan_split, range_index, read_source,
                                    split_bounds_column)
 from snapkeep.sources.warehouse import snapshot_day
 
@@ -191,8 +191,6 @@ def compare_reads(range_read: DataFrame, snapshot: DataFrame, key: str, split) -
     snapshot_rows, missing (keys only in the snapshot), extra (keys only in the
     split read), changed (keys whose rows differ), consistent.
     """
-    from snapkeep.sources.jdbc import range_index
-
     def per_key(df: DataFrame, name: str) -> DataFrame:
         row = F.struct(*[F.col(c) for c in df.columns])
         return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"{name}_n"), F.min(row).alias(name),
