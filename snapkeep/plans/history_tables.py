@@ -47,14 +47,14 @@ def merge_history_tables(spark: SparkSession, history_table: str, snapshot_table
     """The next history of a stored table with day ``date`` of a snapshot table folded in; writes nothing."""
     validate_business_date(date)
     snapshot = _snapshot_of(spark, snapshot_table, snapshot_date or date, partition_column)
-    clean = P.properties(spark, history_table).get(CLEAN) == "true"
+    clean = P.properties(spark, history_table).get(CLEAN) == "true" or S.is_segmented(spark, history_table)
     return merge_history(spark.table(history_table), snapshot, keys, tracked, date,
                          blank_equals_null=blank_equals_null, closed_rows_distinct=clean)
 
 
 def stage_refresh(spark: SparkSession, history_table: str, snapshot_table: str, keys: Sequence[str],
                   tracked: Sequence[str], date: str, *, snapshot_date: str | None = None,
-                  partition_column: str = PARTITION_COLUMN, blank_equals_null: bool = True) -> str:
+                  partition_column: str = PARTITION_COLUMN, blank_equals_null: bool = True) -> str | None:
     """Compute the history after folding ``date`` and write it to the staging table.
 
     Only partition ``snapshot_date`` (default ``date``) of a dated snapshot table
@@ -62,6 +62,8 @@ def stage_refresh(spark: SparkSession, history_table: str, snapshot_table: str,
     """
     validate_business_date(date)
     snapshot = _snapshot_of(spark, snapshot_table, snapshot_date or date, partition_column)
+    if S.is_segmented(spark, history_table):
+        return S.stage_segmented(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
     return stage_merge(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
 
 
@@ -78,6 +80,9 @@ def stage_merge(spark: SparkSession, history_table: str, snapshot: DataFrame, ke
 def refresh_history_with(spark: SparkSession, history_table: str, snapshot: DataFrame, keys: Sequence[str],
                          tracked: Sequence[str], date: str, blank_equals_null: bool = True) -> None:
     """Fold a snapshot given as a DataFrame (a full-refresh source, say) into the stored history."""
+    if S.is_segmented(spark, history_table):
+        S.refresh_segmented(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
+        return
     if not P.staged_for(spark, history_table, f"refresh:{date}"):
         stage_merge(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
     P.swap(spark, history_table)
