@@ -30,7 +30,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
+_FOLDED_VALUE = _BYTE_VALUE.copy()
+_FOLDED_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
 _BASE = 0x5851F42D4C957F2D
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -76,10 +77,15 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all words of the texts, in order, and the number of words of each text."""
     starts, ends, counts = word_spans(data, offsets)
+    return span_hashes(data, starts, ends, _FOLDED_VALUE), counts
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """Fingerprints of the byte strings between ``starts`` and ``ends``, from differences of one running sum."""
     size = 1 << max(20, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, size)[starts]), counts
+    np.cumsum(values[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, size)[starts])
 
 
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -94,3 +100,8 @@ def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
 def firsts(counts: np.ndarray) -> np.ndarray:
     """Where each group starts when groups of these sizes lie end to end; one entry more than groups."""
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+
+
+def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs ``values[start:start + count]``, end to end."""
+    return values[np.repeat(starts - firsts(counts)[:-1], counts) + np.arange(counts.sum())]
