@@ -2,7 +2,8 @@
 
 Two zstandard dictionaries are built from texts labelled good and bad.  Every piece of a text is compressed with both; the
 difference of the compressed sizes, divided by the length of the text, is turned into a probability by a logistic curve
-fitted on labelled texts that the dictionaries haven't seen.
+fitted on labelled texts that the dictionaries haven't seen.  As a few bytes more or less say little about a short text, the
+curve takes its shortness into account.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ DICTIONARY_BYTES = 1 << 16
 #: Texts are compressed in pieces, so that a long one can't become its own dictionary.
 PIECE_BYTES = 512
 LEVEL = 3
+#: A text of this size is halfway between short and long.
+SHORT_BYTES = 64
 
 
 def _pieces(text: str) -> list[bytes]:
@@ -31,15 +34,17 @@ def _pieces(text: str) -> list[bytes]:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries of bad and good text, and the logistic curve over the size difference per byte."""
+    """Dictionaries of bad and good text, and the logistic curve over what ``measure`` returns."""
 
     bad: bytes
     good: bytes
-    slope: float = 1.0
-    offset: float = 0.0
+    curve: tuple[float, float, float] = (1.0, 0.0, 0.0)
 
-    def differences(self, texts: Iterator[str | None]) -> np.ndarray:
-        """Bytes that the good dictionary saves over the bad one, per byte of text; 0 for an empty or null text."""
+    def measure(self, texts: Iterator[str | None]) -> np.ndarray:
+        """Per text: bytes that the good dictionary saves over the bad one, per byte of text; shortness, from 0 to 1; and 1.
+
+        An empty or null text saves nothing.
+        """
         packers = []
         for content in (self.bad, self.good):
             dictionary = zstandard.ZstdCompressionDict(content)
@@ -50,23 +55,24 @@ class QualityModel:
         for text in texts:
             pieces = _pieces(text or "")
             bad, good = (sum(len(pack(piece)) for piece in pieces) for pack in packers)
-            found.append((bad - good) / max(1, sum(map(len, pieces))))
-        return np.array(found, np.float64)
+            size = sum(map(len, pieces))
+            found.append(((bad - good) / max(1, size), SHORT_BYTES / (SHORT_BYTES + size), 1.0))
+        return np.array(found, np.float64).reshape(-1, 3)
 
-    def scores(self, differences: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * differences + self.offset, -50, 50)))
+    def scores(self, measured: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(measured @ np.array(self.curve), -50, 50)))
 
 
-def _curve(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a weighted logistic regression with one input, by Newton's method."""
-    scale = x.std() or 1.0
-    inputs, beta = np.stack([x / scale, np.ones_like(x)], axis=1), np.zeros(2)
-    for _ in range(30):
+def _curve(inputs: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
+    """Coefficients of a weighted logistic regression, by Newton's method."""
+    scale = np.sqrt((inputs * inputs).mean(axis=0)) + 1e-9
+    inputs, beta = inputs / scale, np.zeros(inputs.shape[1])
+    for _ in range(40):
         p = 1 / (1 + np.exp(-np.clip(inputs @ beta, -30, 30)))
-        gradient = inputs.T @ (weights * (y - p)) - 1e-3 * beta
-        hessian = (inputs * (weights * p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(2)
+        gradient = inputs.T @ (weights * (y - p)) - 0.01 * beta
+        hessian = (inputs * (weights * p * (1 - p))[:, None]).T @ inputs + 0.01 * np.eye(len(beta))
         beta = beta + np.clip(np.linalg.solve(hessian, gradient), -2, 2)
-    return float(beta[0] / scale), float(beta[1])
+    return tuple((beta / scale).tolist())
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
@@ -84,13 +90,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
         texts[label] = [row["text"] for row in sorted(rows, key=lambda row: (hash(row["doc_id"]) % 1009, row["doc_id"]))]
     if min(len(t) for t in texts.values()) < 2:
         share = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
-        return QualityModel(b"", b"", 0.0, float(np.log(share / (1 - share))))
+        return QualityModel(b"", b"", (0.0, 0.0, float(np.log(share / (1 - share)))))
     halves = {label: (t[::2], t[1::2]) for label, t in texts.items()}
     model = QualityModel(*(_dictionary([p for text in halves[label][0] for p in _pieces(text)]) for label in (0, 1)))
-    x = np.concatenate([model.differences(halves[label][1]) for label in (0, 1)])
+    x = np.concatenate([model.measure(halves[label][1]) for label in (0, 1)])
     y = np.repeat([0.0, 1.0], [len(halves[0][1]), len(halves[1][1])])
     weights = np.where(y == 1, totals[1] / len(halves[1][1]), totals[0] / len(halves[0][1])) * len(y) / sum(totals.values())
-    return QualityModel(model.bad, model.good, *_curve(x, y, weights))
+    return QualityModel(model.bad, model.good, _curve(x, y, weights))
 
 
 def _dictionary(pieces: list[bytes]) -> bytes:
@@ -111,7 +117,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (text.as_py() for text in batch.column(batch.schema.get_field_index("text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(model.differences(texts)))],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(model.measure(texts)))],
                                              [*batch.schema.names, "quality_score"])
 
     return kept.mapInArrow(score, kept.selectExpr("*", "0D as quality_score").schema)
