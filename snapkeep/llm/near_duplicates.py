@@ -71,7 +71,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
         for shingles, sizes in shingle_sets(batch.column("text")):
             starts = firsts(sizes)
-            sums = np.concatenate([[0], np.cumsum(mix(shingles + np.uint64(1)))]).astype(np.uint64)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
             set_hash = mix(sums[starts[1:]] - sums[starts[:-1]] + mix(sizes.astype(np.uint64)))
             found = signatures(shingles, sizes)
             yield pa.RecordBatch.from_arrays([
@@ -84,17 +84,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _families(classes: DataFrame) -> DataFrame:
     """``doc_id``, ``family`` of documents that meet another one in a posting list of their prefix."""
-    postings = classes.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
-    lists = (postings.groupBy("coordinate", "value").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = (postings.join(lists, ["coordinate", "value"])
-              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "coordinate", "value"))).alias("lists")))
-    met = (shared.where(F.size("lists") >= MATCHES)
-           .select("doc_id", F.explode(F.slice("lists", F.lit(1), F.size("lists") - (MATCHES - 1))).alias("list"))
-           .select("doc_id", "list.coordinate", "list.value"))
-    met = stored(met, "postings")
-    heads = met.groupBy("coordinate", "value").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1")
-    links = met.join(heads, ["coordinate", "value"]).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    stars = component_roots(links)
+    value = F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(F.col("value").bitwiseAND(F.lit(0xFFFFFFFF)))
+    postings = classes.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select("doc_id", value.alias("posting"))
+    lists = postings.groupBy("posting").agg(F.count("*").alias("size")).where("size > 1")
+    shared = postings.join(lists, "posting").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "posting"))).alias("lists"))
+    met = stored(shared.where(F.size("lists") >= MATCHES).select(
+        "doc_id", F.explode(F.slice("lists.posting", F.lit(1), F.size("lists") - (MATCHES - 1))).alias("posting")), "postings")
+    heads = met.groupBy("posting").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1")
+    stars = component_roots(met.join(heads, "posting").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
     return stars.select(F.col("id").alias("doc_id"), F.col("root").alias("family")).union(
         stars.select("root", "root").distinct())
 
@@ -136,7 +133,8 @@ def _confirm(rows: pd.DataFrame) -> pd.DataFrame:
 def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("chunks"))
     members = families.join(sizes, "family")
-    sets = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "family", "chunks", "text").mapInArrow(
+    # Members grow with the corpus, so the texts are always dealt out to them, whatever a small table would allow.
+    sets = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").select("doc_id", "family", "chunks", "text").mapInArrow(
         _with_sets, "doc_id long, family long, chunks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), "chunks").cast("int")
     blocks = (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
