@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 1_000
 SWITCH_PENALTY = 12.0
 TRIPLES = 1 << 16
-#: Word scores held at a time while languages are traced.
-TRACED_SCORES = 1 << 24
+#: Bytes of text, times the number of languages, that are traced at a time.
+TRACED_BYTES = 1 << 24
 
 #: Code point ranges of scripts; Latin is what remains.
 SCRIPTS = {
@@ -125,36 +126,21 @@ def trace(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PENALT
     return found
 
 
-def _label(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
+def _label(model: LanguageModel, texts: pa.Array) -> list[pa.Array]:
     """Language, score and spans of each text."""
     data, offsets = utf8(texts)
-    letters = [any(map(str.isalpha, text or "")) for text in texts.to_pylist()]
-    names = [*model.languages, UNKNOWN]
-    parts, waiting, held = [], [], 0
-
-    def finish():
-        scores, sizes, counts = (np.concatenate(x) for x in zip(*waiting, strict=True))
-        found = trace(scores, counts)
-        owners = np.repeat(np.arange(len(counts)), counts)
-        share = np.bincount(owners * len(model.languages) + found, weights=sizes + 1e-6, minlength=len(counts) * len(model.languages))
-        share = share.reshape(len(counts), -1)
-        turns = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (owners[1:] != owners[:-1])]) if len(found) else np.zeros(0, int)
-        first_words = turns - firsts(counts)[owners[turns]]
-        lengths = np.diff(np.append(turns, len(found)))
-        parts.append((share.argmax(axis=1), share.max(axis=1) / np.maximum(share.sum(axis=1), 1e-9), np.bincount(owners[turns], minlength=len(counts)), first_words, lengths, found[turns]))
-        waiting.clear()
-
-    for first, after in slices(offsets):
-        waiting.append(model.word_scores(data[offsets[first]:offsets[after]], offsets[first:after + 1] - offsets[first]))
-        held += waiting[-1][0].size
-        if held > TRACED_SCORES or after == len(letters):
-            finish()
-            held = 0
-    best, share, n_spans, first_words, lengths, spoken = (np.concatenate(x) for x in zip(*parts, strict=True))
-    best = np.where(letters, best, len(model.languages))
-    language = lambda numbers: pa.array(names, pa.string()).take(pa.array(numbers))
-    spans = pa.StructArray.from_arrays([pa.array(first_words), pa.array(lengths), language(spoken)], ["first_word", "n_words", "lang"])
-    return [language(best), pa.array(np.where(letters, share, 0.0)), pa.ListArray.from_arrays(firsts(n_spans).astype(np.int32), spans)]
+    parts = [model.word_scores(data[offsets[first]:offsets[after]], offsets[first:after + 1] - offsets[first]) for first, after in slices(offsets)]
+    scores, letters, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    found, n = trace(scores, counts), len(model.languages)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    share = np.bincount(owners * n + found, weights=letters + 1e-6, minlength=len(counts) * n).reshape(-1, n)
+    lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    turns = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (owners[1:] != owners[:-1])][:len(found)])
+    language = lambda numbers: pa.array([*model.languages, UNKNOWN], pa.string()).take(pa.array(numbers))
+    spans = pa.StructArray.from_arrays([pa.array(turns - firsts(counts)[owners[turns]]), pa.array(np.diff(np.append(turns, len(found)))), language(found[turns])],
+                                       ["first_word", "n_words", "lang"])
+    return [language(np.where(lettered, share.argmax(axis=1), n)), pa.array(np.where(lettered, share.max(axis=1) / np.maximum(share.sum(axis=1), 1e-9), 0.0)),
+            pa.ListArray.from_arrays(firsts(np.bincount(owners[turns], minlength=len(counts))).astype(np.int32), spans)]
 
 
 def learn_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
@@ -180,13 +166,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                              "array(named_struct('first_word', 0L, 'n_words', 0L, 'lang', '')) as lang_spans").schema
     if not model.languages:
         return kept.selectExpr("*", f"'{UNKNOWN}' as lang_pred", "0D as lang_score", f"cast(array() as {schema['lang_spans'].dataType.simpleString()}) as lang_spans")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, languages = docs.sparkSession.sparkContext.broadcast(model), len(model.languages)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found = _label(shared.value, batch.column(batch.schema.get_field_index("text")))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "lang_pred", "lang_score", "lang_spans"])
+            texts = batch.column(batch.schema.get_field_index("text"))
+            for first, after in slices(utf8(texts)[1], TRACED_BYTES // languages):
+                found = _label(shared.value, texts.slice(first, after - first))
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, after - first).columns, *found], [*batch.schema.names, "lang_pred", "lang_score", "lang_spans"])
 
     return kept.mapInArrow(label, schema)
 

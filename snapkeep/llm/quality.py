@@ -17,12 +17,16 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapkeep.llm.words import slices, utf8
+
 #: Labelled texts to learn from, at most, for each label: half of them for the dictionary, half for the curve.
 SAMPLE_TEXTS = 3_000
 DICTIONARY_BYTES = 1 << 16
 #: Texts are compressed in pieces, so that a long one can't become its own dictionary.
 PIECE_BYTES = 512
 LEVEL = 3
+#: Texts scored before their rows are passed on.
+SLICE_BYTES = 1 << 22
 #: A text of this size is halfway between short and long.
 SHORT_BYTES = 64
 
@@ -116,9 +120,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = (text.as_py() for text in batch.column(batch.schema.get_field_index("text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(model.measure(texts)))],
-                                             [*batch.schema.names, "quality_score"])
+            for first, after in slices(utf8(batch.column(batch.schema.get_field_index("text")))[1], SLICE_BYTES):
+                rows = batch.slice(first, after - first)
+                texts = (text.as_py() for text in rows.column(batch.schema.get_field_index("text")))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(model.scores(model.measure(texts)))],
+                                                 [*batch.schema.names, "quality_score"])
 
     return kept.mapInArrow(score, kept.selectExpr("*", "0D as quality_score").schema)
 
