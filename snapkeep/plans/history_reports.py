@@ -90,7 +90,7 @@ def order_status_durations(spark: SparkSession, tables: str) -> DataFrame:
     micros = F.timestamp_diff("MICROSECOND", F.col(START), F.col(END))
     return (closed.groupBy("status")
             .agg(F.count(F.lit(1)).alias("versions"),
-                 (F.sum(micros).cast("double") / F.count(F.lit(1)) / F.lit(1e6)).alias("avg_seconds"),
+                 (F.sum(micros.cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / F.lit(1e6)).alias("avg_seconds"),
                  (F.max(micros).cast("double") / F.lit(1e6)).alias("max_seconds")))
 
 

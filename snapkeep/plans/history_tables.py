@@ -74,7 +74,8 @@ def stage_merge(spark: SparkSession, history_table: str, snapshot: DataFrame, ke
     clean = P.properties(spark, history_table).get(CLEAN) == "true"
     merged = merge_history(history, snapshot, keys, tracked, date, blank_equals_null=blank_equals_null,
                            closed_rows_distinct=clean)
-    return P.stage(spark, merged, history_table, f"refresh:{date}", extra={CLEAN: "true", LAST_DATE: date})
+    tag = P.merge_tag(snapshot, keys, tracked, date, blank_equals_null)
+    return P.stage(spark, merged, history_table, tag, extra={CLEAN: "true", LAST_DATE: date})
 
 
 def refresh_history_with(spark: SparkSession, history_table: str, snapshot: DataFrame, keys: Sequence[str],
@@ -83,28 +84,23 @@ def refresh_history_with(spark: SparkSession, history_table: str, snapshot: Data
     if S.is_segmented(spark, history_table):
         S.refresh_segmented(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
         return
-    if not P.staged_for(spark, history_table, f"refresh:{date}"):
+    if not P.staged_for(spark, history_table, P.merge_tag(snapshot, keys, tracked, date, blank_equals_null)):
         stage_merge(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
     P.swap(spark, history_table)
 
 
 def refresh_history_table(spark: SparkSession, history_table: str, snapshot_table: str, keys: Sequence[str],
-                          tracked: Sequence[str], date: str, **kw) -> None:
+                          tracked: Sequence[str], date: str, *, snapshot_date: str | None = None,
+                          partition_column: str = PARTITION_COLUMN, blank_equals_null: bool = True) -> None:
     """Fold business date ``date`` into the stored history and publish it.
 
-    Re-running the same date leaves the history as one run would; a run stopped
-    after staging is completed by the next run without recomputing.  A history
-    in the segmented layout is refreshed in place of its open versions only.
+    Re-running the same date leaves the history as one run would; a run stopped after staging is completed by the
+    next run without merging again, unless the snapshot was reloaded since.  A history in the segmented layout is
+    refreshed in place of its open versions only.
     """
-    if S.is_segmented(spark, history_table):
-        snapshot_date = kw.get("snapshot_date") or date
-        snapshot = _snapshot_of(spark, snapshot_table, snapshot_date, kw.get("partition_column", PARTITION_COLUMN))
-        S.refresh_segmented(spark, history_table, snapshot, keys, tracked, date,
-                            kw.get("blank_equals_null", True))
-        return
-    if not P.staged_for(spark, history_table, f"refresh:{date}"):
-        stage_refresh(spark, history_table, snapshot_table, keys, tracked, date, **kw)
-    P.swap(spark, history_table)
+    validate_business_date(date)
+    snapshot = _snapshot_of(spark, snapshot_table, snapshot_date or date, partition_column)
+    refresh_history_with(spark, history_table, snapshot, keys, tracked, date, blank_equals_null)
 
 
 def write_fold(spark: SparkSession, result: FoldResult, target: str, fmt: str = HISTORY_FORMAT) -> FoldResult:

@@ -51,7 +51,7 @@ def prepare_extract(spark: SparkSession, extract: DataFrame, target: str, date:
     """Check the load against the target and align the extract to it (no data is written)."""
     if date is not None:
         validate_business_date(date)
-        if partition_column in extract.columns:
+        if partition_column.lower() in map(str.lower, extract.columns):
             raise ValueError(f"source already has a column named {partition_column!r}; "
                              f"a dated load would overwrite it")
     if not spark.catalog.tableExists(target):
@@ -88,10 +88,12 @@ def write_staged(spark: SparkSession, staged: str, target: str, date: str | None
         else:
             P.create_only(spark, rows.withColumn(partition_column, F.lit(date)), target, fmt,
                           partition_by=[partition_column])
+    elif date is None:
+        P.publish(spark, rows, target, "full refresh")  # the old rows stay until the new ones are complete
     else:
         cols = ", ".join(quote(c) for c in rows.columns)
-        clause = f" PARTITION ({quote(partition_column)} = '{validate_business_date(date)}')" if date else ""
-        spark.sql(f"INSERT OVERWRITE TABLE {quote(target)}{clause} SELECT {cols} FROM {quote(staged)}")
+        clause = f"PARTITION ({quote(partition_column)} = '{validate_business_date(date)}')"
+        spark.sql(f"INSERT OVERWRITE TABLE {quote(target)} {clause} SELECT {cols} FROM {quote(staged)}")
     _drop(spark, staged)
 
 

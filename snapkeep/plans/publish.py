@@ -12,7 +12,11 @@ The swap assumes one writer per table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapkeep.session import quote
 
@@ -47,6 +51,15 @@ def set_properties(spark: SparkSession, name: str, props: dict[str, str]) -> Non
     spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ({body})")
 
 
+def merge_tag(snapshot: DataFrame, keys: Sequence[str], tracked: Sequence[str], date: str, *options: object) -> str:
+    """Names everything that decides the result of a merge, so a stage is reused only for the very same one.
+
+    The rows of the snapshot enter as their count and an order-free checksum; a reloaded copy gives another tag.
+    """
+    rows = snapshot.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*snapshot.columns).cast("decimal(38,0)"))).first()
+    return ":".join(map(str, (date, *rows, ",".join(keys), ",".join(tracked), *options)))
+
+
 def generation(spark: SparkSession, name: str) -> int:
     return int(properties(spark, name).get(GENERATION, "0"))
 
@@ -139,8 +152,10 @@ def create_only(spark: SparkSession, df: DataFrame, target: str, fmt: str,
         writer = writer.partitionBy(*partition_by)
     try:
         writer.saveAsTable(target)
-    except Exception:
-        if spark.catalog.tableExists(target):
+    except Exception as e:
+        # Another job may have created the table since the check; that one is not ours to drop.
+        theirs = isinstance(e, PySparkException) and "ALREADY_EXISTS" in (e.getCondition() or "")
+        if not theirs and spark.catalog.tableExists(target):
             spark.sql(f"DROP TABLE {quote(target)}")
         raise
     set_properties(spark, target, {GENERATION: "1", **(extra or {})})

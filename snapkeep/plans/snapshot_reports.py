@@ -170,7 +170,7 @@ def vanished_and_returned_orders(spark: SparkSession, tables: str) -> DataFrame:
         "id",
         F.element_at(day_at, F.col("g.first_i") + 1).alias("first_date"),
         F.element_at(day_at, F.col("g.i") + 2).alias("missing_date"),
-        F.element_at(day_at, F.col("g.next_i") + 1).alias("returned_date"))
+        F.get(day_at, F.col("g.next_i")).alias("returned_date"))
 
 
 def late_snapshot_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -206,11 +206,3 @@ def compare_reads(range_read: DataFrame, snapshot: DataFrame, key: str, split) -
         F.count(F.when(F.col("s").isNull(), 1)).alias("extra"),
         F.count(F.when(F.col("r").isNotNull() & F.col("s").isNotNull() & differs, 1)).alias("changed"))
     return out.withColumn("consistent", (F.col("missing") + F.col("extra") + F.col("changed")) == 0)
-
-
-def range_scan_consistency(spark: SparkSession, tables: str) -> DataFrame:
-    """Split read of the source order table on ``id`` compared range by range with a plain (snapshot) read."""
-    column, span = ORDER_SPLIT
-    src = order_source(spark, tables)
-    split_read, split = read_source(spark, src, column, span, DEFAULT_MAX_PARTITIONS)
-    return compare_reads(split_read, src.read(), column, split)

@@ -10,10 +10,11 @@ thread pool; each load is its own set of Spark jobs (read, stage, write).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapkeep.plans.loads import load_table
@@ -22,6 +23,8 @@ from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
 from snapkeep.sources.jdbc import DEFAULT_SPAN, FrameSource, JdbcSource, read_source
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = ("db string, tb string, target_table string, dated boolean, business_date string, "
                  "split_column string, ranges int, rows_loaded bigint, status string")
 # The project's source tables, given as copies named after the source table.
@@ -68,26 +71,30 @@ def sync_requested(spark: SparkSession, runs: DataFrame, sources: Mapping[tuple[
         if len(dated) > 1:
             return [(r["db"], r["tb"], target, r["dated"], business_date, r["split_column"], None, None,
                      "dated and full requests for one target") for r in reqs]
-        extracts, ranges = [], []
+        extracts, ranges, counts = [], [], []
         for r in reqs:
             df, split = read_source(spark, sources[(r["db"], r["tb"])], r["split_column"],
                                     r["per_partition_num"] or DEFAULT_SPAN)
-            extracts.append(df)
+            counts.append(Observation())
+            extracts.append(df.observe(counts[-1], F.count(F.lit(1)).alias("rows")))  # counted while loading
             ranges.append(split.num_partitions if split else 1)
         extract = extracts[0]
         for other in extracts[1:]:
             extract = extract.unionByName(other)
         is_dated = dated.pop()
         load_table(spark, extract, target, business_date if is_dated else None)
-        loaded = spark.table(target)
-        if is_dated:
-            loaded = loaded.where(F.col("date") == business_date)
-        n = loaded.count()
-        return [(r["db"], r["tb"], target, is_dated, business_date, r["split_column"], k, n, "loaded")
-                for r, k in zip(reqs, ranges)]
+        return [(r["db"], r["tb"], target, is_dated, business_date, r["split_column"], k, n.get["rows"], "loaded")
+                for r, k, n in zip(reqs, ranges, counts)]
+
+    def attempt(target: str, reqs: list[dict]) -> list[tuple]:
+        try:
+            return load(target, reqs)
+        except Exception:  # one table must not hide the outcome of the others
+            log.exception("loading %s failed", target)
+            return [(r["db"], r["tb"], target, r["dated"], business_date, r["split_column"], None, None, "failed") for r in reqs]
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        for rows in pool.map(lambda item: load(*item), groups.items()):
+        for rows in pool.map(lambda item: attempt(*item), groups.items()):
             report.extend(rows)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

@@ -138,7 +138,9 @@ class FrameSource:
         if split is None or split.num_partitions == 1:
             return self.df
         _check_numeric(self.df, split.column)
-        return self.df.repartition(range_index(F.col(split.column), split))
+        # Ranges are kept together, but adaptive execution splits one that holds most rows over several tasks.
+        ranged = self.df.withColumn("_range", range_index(F.col(split.column), split))
+        return ranged.hint("rebalance", "_range").drop("_range")
 
     def read_at(self, column: str, boundaries: list[int]) -> DataFrame:
         """Rows clustered by the ranges that ``boundaries`` cut, each range read by one task."""

@@ -130,7 +130,7 @@ def test_scheduled_sync_loads_shards_of_one_table_together(spark, db):
     report = sync_requested(spark, runs, {("s0", "orders"): FrameSource(shard0), ("s1", "orders"): FrameSource(shard1)},
                             db, "20240102")
     status = {(r["db"], r["status"], r["rows_loaded"]) for r in report.collect()}
-    assert status == {("s0", "loaded", 3), ("s1", "loaded", 3), ("s2", "no source registered", None)}
+    assert status == {("s0", "loaded", 1), ("s1", "loaded", 2), ("s2", "no source registered", None)}
     assert rows_of(spark, f"{db}.ods_orders", D2) == [(1, "a", dec(1), D2), (2, "b", dec(2), D2), (3, "c", dec(3), D2)]
 
 
