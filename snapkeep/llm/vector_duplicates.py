@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from snapkeep.llm.components import block_roots, component_roots
 from snapkeep.llm.storage import stored
@@ -29,6 +28,8 @@ SAMPLE_ROWS = 20_000
 CELL_ROWS = 512
 #: Vectors per side that one task compares at a time.
 BLOCK_ROWS = 256
+#: Vectors whose cells are looked up at a time.
+PLACED_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -96,10 +97,12 @@ def fit_index(vectors: np.ndarray, rows: int, cosine: float = COSINE, recall: fl
 
 
 def _place(index: MultiIndex, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The cells that each vector visits; the nearest one is its home."""
     for rows in batches:
-        if len(rows):
-            at, cells = index.visit(unit(matrix(rows["embedding"])))
-            yield rows.iloc[at].assign(cell=cells, home=np.r_[True, at[1:] != at[:-1]])
+        for start in range(0, len(rows), PLACED_ROWS):
+            some = rows.iloc[start:start + PLACED_ROWS]
+            at, cells = index.visit(unit(matrix(some["embedding"])))
+            yield pd.DataFrame({"head": some["head"].to_numpy()[at], "cell": cells, "home": np.r_[True, at[1:] != at[:-1]]})
 
 
 def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
@@ -128,7 +131,8 @@ def vector_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     if not n:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     index = fit_index(sample(classes.withColumnRenamed("head", "vec_id"), SAMPLE_ROWS), n, cosine)
-    placed = classes.mapInPandas(lambda batches: _place(index, batches), StructType([*classes.schema, StructField("cell", LongType()), StructField("home", BooleanType())]))
+    cells = classes.select("head", "embedding").mapInPandas(lambda batches: _place(index, batches), "head long, cell long, home boolean")
+    placed = stored(cells, "vector-cells").join(classes, "head")
     chunks = lambda condition: F.ceil(F.greatest(F.count_if(condition), F.lit(1)) / BLOCK_ROWS).cast("int")
     crowds = placed.groupBy("label", "cell").agg(chunks(F.col("home")).alias("residents"), chunks(F.lit(True)).alias("visitors"))
     crowded = placed.join(crowds, ["label", "cell"])
