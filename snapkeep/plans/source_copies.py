@@ -14,8 +14,8 @@ from snapkeep.operators.alignment import align_to_target
 from snapkeep.plans.loads import sync_table
 from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
-from snapkeep.sources.jdbc import (DEFAULT_MAX_PARTITIONS, FrameSource, plan_split, range_index, read_source,
-                                   split_bounds_column)
+from snapkeep.sources.jdbc import (DEFAULT_MAX_PARTITIONS, FrameSource, JdbcSource, balanced_boundaries, boundary_index,
+                                   plan_split, range_index, read_source, split_bounds_column)
 from snapkeep.sources.warehouse import snapshot_day
 
 ORDER_SOURCE = "trade_order_src"
@@ -29,6 +29,7 @@ RELOAD_DATE = "20240314"
 FIRST_LOAD_DATE = "20240315"
 SNAPSHOT_READ_DATE = "20240305"
 QUANTILE_RANGES = 64
+BALANCED_RANGES = 16
 
 
 def order_source(spark: SparkSession, tables: str) -> FrameSource:
@@ -127,6 +128,23 @@ def order_snapshot_first_load(spark: SparkSession, tables: str, date: str = FIRS
     return spark.table(target)
 
 
+def load_balanced(spark: SparkSession, source: FrameSource | JdbcSource, target: str, column: str, date: str,
+                  ranges: int = BALANCED_RANGES) -> DataFrame:
+    """Load a dated copy in ranges of about equal row counts; return what each range loaded.
+
+    The latest earlier copy in ``target`` tells where to cut, which spares the source a scan.  Outlying and new keys are
+    loaded too: the first and last range have no outer bound.  Columns: range_index (ascending with the key), first_id,
+    last_id, row_count.
+    """
+    copies = spark.table(target).where(F.col("date") < date)
+    latest = copies.agg(F.max("date")).first()[0]
+    cuts = balanced_boundaries(copies.where(F.col("date") == latest), column, ranges)
+    sync_table(spark, source, target, date, column, boundaries=cuts)
+    loaded = spark.table(target).where(F.col("date") == date)
+    return (loaded.groupBy(boundary_index(F.col(column), cuts).cast("int").alias("range_index"))
+            .agg(F.min(column).alias("first_id"), F.max(column).alias("last_id"), F.count(F.lit(1)).alias("row_count")))
+
+
 def member_full_first_load(spark: SparkSession, tables: str) -> DataFrame:
     """First undated copy of the source member table into a new table."""
     target = f"{work_database(spark, 'ods')}.{MEMBER_COPY}"

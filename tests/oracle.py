@@ -5,7 +5,7 @@ import os
 import duckdb
 
 TABLES = ["trade_order_src", "ods_trade_order", "dwd_trade_order_zip", "member_src", "ods_member",
-          "ods_shop_member", "sync_runs"]
+          "ods_shop_member", "sync_runs", "trade_order_log", "ods_member_day", "dwd_member_zip"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
