@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from snapkeep.functions.compare import same_tracked
 from snapkeep.functions.dates import closing_instant, opening_instant, validate_business_date
 from snapkeep.operators.history import BOUNDS, END, START, bootstrap_history, normalize_bounds, null_key
+from snapkeep.sources.warehouse import calendar
 
 _ROW = "_snapkeep_row"
 _ROWX = "_snapkeep_row_max"
@@ -108,12 +109,12 @@ def fold_days(history: DataFrame, dated: DataFrame, keys: Sequence[str], tracked
         return FoldResult(closed.unionByName(history.where(F.col(END).isNull()).select(*out_cols).dropDuplicates()),
                           [], stop)
 
-    day_index = F.create_map(*[x for i, d in enumerate(merged, start=1) for x in (F.lit(d), F.lit(i))])
+    numbers = F.broadcast(calendar(dated.sparkSession, merged, 1, partition_column, _IDX))
     exact = F.when(~F.col(_ROW).eqNullSafe(F.col(_ROWX)), F.raise_error(F.concat(
         F.lit("a key has two different rows on "), F.col(partition_column),
         F.lit(" although their fingerprints agree")))).otherwise(F.lit(True))
-    days = (rows_per_key_day(dated, keys, merged, partition_column).where(exact)
-            .select(*keys, day_index[F.col(partition_column)].alias(_IDX), F.col(_ROW),
+    days = (rows_per_key_day(dated, keys, merged, partition_column).where(exact).join(numbers, partition_column)
+            .select(*keys, _IDX, F.col(_ROW),
                     F.lit(None).cast("timestamp_ntz").alias(_HSTART)))
 
     # Open versions enter as day 0, one per key; two different open versions fail the job.
@@ -133,7 +134,8 @@ def fold_days(history: DataFrame, dated: DataFrame, keys: Sequence[str], tracked
     types = {f.name: f.dataType for f in dated.schema.fields}
     w = Window.partitionBy(*keys).orderBy(_IDX)
     wrun = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cur, idx = F.col(_ROW), F.col(_IDX)
+    idx = F.col(_IDX)
+    cur = F.struct(*[F.col(_ROW)[t].alias(t) for t in tracked])  # the neighbours' other values play no part
     prev_idx, prev_row = F.lag(idx).over(w), F.lag(cur).over(w)
     next_idx, next_row = F.lead(idx).over(w), F.lead(cur).over(w)
 

@@ -7,22 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapkeep.operators.fold import row_fingerprint
+from snapkeep.sources.warehouse import calendar
+
 ROW = "row"
 CONFLICT = "conflict"
 
 
-def key_days(dated: DataFrame, keys: Sequence[str], partition_column: str = "date") -> DataFrame:
-    """One row per (key, date): ``row`` (struct of the other columns) and ``conflict``.
+def key_days(dated: DataFrame, keys: Sequence[str], columns: Sequence[str], partition_column: str = "date") -> DataFrame:
+    """One row per (key, date): ``row`` and ``conflict``.
 
-    ``conflict`` is true when the key has two or more different rows that day;
-    ``row`` is then the smallest of them.  Identical repeats collapse in the
-    map-side partial aggregate, before the shuffle.
+    ``row`` is a struct of ``columns`` and ``print``, a 64-bit fingerprint of the whole row, so that wide columns stay out
+    of the shuffle.  ``conflict`` is true when the key has different rows that day; ``row`` is then the smallest of them.
+    Repeated rows collapse in the map-side aggregate.
     """
     values = [c for c in dated.columns if c not in keys and c != partition_column]
-    row = F.struct(*[F.col(v) for v in values])
-    return (dated.groupBy(*keys, partition_column)
-            .agg(F.min(row).alias(ROW), F.max(row).alias("_max"))
-            .select(*keys, partition_column, ROW, (~F.col(ROW).eqNullSafe(F.col("_max"))).alias(CONFLICT)))
+    rows = dated.select(*keys, partition_column, *columns, row_fingerprint(values).alias("print"))
+    return (rows.groupBy(*keys, partition_column)
+            .agg(F.min(F.struct(*columns, "print")).alias(ROW), (F.min("print") != F.max("print")).alias(CONFLICT)))
 
 
 def consecutive_pairs(per_day: DataFrame, keys: Sequence[str], days: Sequence[str],
@@ -40,11 +42,11 @@ def consecutive_pairs(per_day: DataFrame, keys: Sequence[str], days: Sequence[st
     """
     days = sorted(days)
     n = len(days)
-    index = F.create_map(*[x for i, d in enumerate(days) for x in (F.lit(d), F.lit(i))])
     day_at = F.array(*[F.lit(d) for d in days])
     w = Window.partitionBy(*keys).orderBy("_i")
     i = F.col("_i")
-    lined = per_day.select(*keys, index[F.col(partition_column)].alias("_i"), ROW, CONFLICT).select(
+    numbered = per_day.join(F.broadcast(calendar(per_day.sparkSession, days, 0, partition_column, "_i")), partition_column)
+    lined = numbered.select(*keys, "_i", ROW, CONFLICT).select(
         "*", F.lag(i).over(w).alias("_pi"), F.lag(ROW).over(w).alias("_prow"),
         F.lag(CONFLICT).over(w).alias("_pc"), F.lead(i).over(w).alias("_ni"))
     typed_null_row = F.lit(None).cast(per_day.schema[ROW].dataType)

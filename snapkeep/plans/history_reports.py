@@ -35,46 +35,31 @@ SHOP_MEMBER_KEYS = ("shop_id", "member_id")
 SHOP_MEMBER_TRACKED = ("tier", "points")
 
 
-def overlap_pairs(intervals: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the number of pairs of closed intervals [start, end] (NULL end = open) sharing an instant.
-
-    A sweep over start and end events in time order: when an interval starts,
-    the intervals of its key that started before it and have not ended
-    strictly before it overlap it.  No pairs are materialized, so a key with
-    many versions costs a sort, not a quadratic join.  A history opens at most
-    one version per key and business date, so a key's window is bounded by the
-    number of business dates, not by the size of the table.
-    """
-    starts = intervals.select(*keys, F.col(START).alias("t"), F.lit(0).alias("kind"))
-    ends = intervals.where(F.col(END).isNotNull()).select(*keys, F.col(END).alias("t"), F.lit(1).alias("kind"))
-    w = Window.partitionBy(*keys).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    ev = starts.unionByName(ends).select(
-        *keys, "kind",
-        F.coalesce(F.sum(1 - F.col("kind")).over(w), F.lit(0)).alias("started"),
-        F.coalesce(F.sum("kind").over(w), F.lit(0)).alias("ended"))
-    return (ev.where(F.col("kind") == 0).groupBy(*keys)
-            .agg(F.sum(F.col("started") - F.col("ended")).cast("bigint").alias("n"))
-            .where(F.col("n") > 0))
-
-
 def integrity_report(history: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (key, problem) found in a history, with the rows or pairs involved."""
-    h = normalize_bounds(history)
-    counted = h.groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_c"))
-    repeated = (counted.where(F.col("_c") > 1).groupBy(*keys)
-                .agg(F.sum(F.col("_c") - 1).cast("bigint").alias("n")).withColumn("problem", F.lit("repeated_row")))
-    null_start = (h.where(F.col(START).isNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("problem", F.lit("null_start")))
-    inverted = (h.where(F.col(END) < F.col(START)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("problem", F.lit("inverted")))
-    distinct = counted.drop("_c")
-    multi_open = (distinct.where(F.col(END).isNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") >= 2).withColumn("problem", F.lit("multiple_open")))
-    valid = distinct.where(F.col(START).isNotNull() & (F.col(END).isNull() | (F.col(END) >= F.col(START))))
-    overlaps = overlap_pairs(valid, keys).withColumn("problem", F.lit("overlap"))
-    cols = [*keys, "problem", "n"]
-    return (repeated.select(*cols).unionByName(null_start.select(*cols)).unionByName(inverted.select(*cols))
-            .unionByName(multi_open.select(*cols)).unionByName(overlaps.select(*cols)))
+    """One row per (key, problem) found in a history, with the rows or pairs involved.
+
+    One pass counts repeated rows; one window and one aggregate per key do the rest.  Overlaps come from a sweep over
+    the starts and ends of a key's versions: a version overlaps those that started before it and have not ended yet, so
+    no pairs are built.
+    """
+    copies = F.col("copies")
+    open_end, backwards = F.col(END).isNull(), F.coalesce(F.col(END) < F.col(START), F.lit(False))
+    sound = F.col(START).isNotNull() & ~backwards
+    rows = normalize_bounds(history).groupBy(*history.columns).agg(F.count(F.lit(1)).alias("copies"))
+    none = F.lit(0).cast("bigint")
+    found = {"repeated_row": copies - 1, "null_start": F.when(F.col(START).isNull(), copies).otherwise(none),
+             "inverted": F.when(backwards, copies).otherwise(none), "multiple_open": open_end.cast("bigint")}
+    starts = F.struct(F.col(START).alias("t"), F.lit(0).alias("ends"), sound.cast("int").alias("starts"),
+                      *[n.alias(name) for name, n in found.items()])
+    ends = F.struct(F.col(END).alias("t"), F.lit(1).alias("ends"), F.lit(0).alias("starts"), *[none.alias(n) for n in found])
+    events = rows.select(*keys, F.explode(F.array_compact(F.array(starts, F.when(sound & ~open_end, ends)))).alias("e"))
+    earlier = Window.partitionBy(*keys).orderBy("t", "ends").rowsBetween(Window.unboundedPreceding, -1)
+    running = F.coalesce(F.sum(F.col("starts") - F.col("ends")).over(earlier), none)
+    per_key = (events.select(*keys, "e.*").withColumn("overlap", running * F.col("starts"))
+               .groupBy(*keys).agg(*[F.sum(n).alias(n) for n in (*found, "overlap")]))
+    problems = F.array(*[F.struct(F.lit(n).alias("problem"), F.col(n).alias("n")) for n in (*found, "overlap")])
+    return (per_key.select(*keys, F.explode(problems).alias("p")).select(*keys, "p.problem", "p.n")
+            .where(F.col("n") > F.when(F.col("problem") == "multiple_open", 1).otherwise(0)))
 
 
 def history_integrity_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,17 +8,17 @@ approximate distinct counts and quantiles).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapkeep.functions.compare import blank_text, same_tracked, same_value
 from snapkeep.functions.dates import opening_instant
+from snapkeep.operators.fold import row_fingerprint
 from snapkeep.operators.snapshots import CONFLICT, ROW, consecutive_pairs, key_days
 from snapkeep.plans import publish as P
 from snapkeep.session import ensure_checkpoint_dir, work_database
 from snapkeep.sources.files import read_table
-from snapkeep.sources.warehouse import dated_days
+from snapkeep.sources.warehouse import calendar, dated_days
 
 ORDERS = "ods_trade_order"
 SHOP_MEMBERS = "ods_shop_member"
@@ -28,18 +28,17 @@ SHOP_MEMBER_KEYS = ("shop_id", "member_id")
 HOT_SHOP_SHARE = 0.05
 
 
-def _row_counts(dated: DataFrame) -> DataFrame:
-    """Distinct rows over all columns with their multiplicity (repeats collapse map-side)."""
-    return dated.groupBy(*dated.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def _per_key_day(dated: DataFrame) -> DataFrame:
+    """Per (date, id): distinct rows, all rows, the largest repeat count, and NULL created_at.
 
-
-def _per_key_day(dated: DataFrame, row_counts: DataFrame | None = None) -> DataFrame:
-    """Per (date, id): distinct rows, all rows, the largest repeat count, and NULL created_at."""
-    rc = row_counts if row_counts is not None else _row_counts(dated)
-    return (rc.groupBy("date", "id")
-            .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("_copies").alias("rows"),
-                 F.max("_copies").alias("max_copies"),
-                 F.max(F.col("created_at").isNull()).alias("null_created_at")))
+    Rows are told apart by 64-bit fingerprints, so only fixed-width values cross the shuffles.
+    """
+    values = [c for c in dated.columns if c not in ("date", "id")]
+    copies = (dated.groupBy("date", "id", row_fingerprint(values).alias("print"))
+              .agg(F.count(F.lit(1)).alias("copies"), F.max(F.col("created_at").isNull()).alias("no_time")))
+    return (copies.groupBy("date", "id")
+            .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").alias("rows"),
+                 F.max("copies").alias("max_copies"), F.max("no_time").alias("null_created_at")))
 
 
 def snapshot_key_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,34 +61,32 @@ def validate_snapshots(dated: DataFrame, quarantine: str | None = None, clean: s
     Reasons: 'repeated_row' (a row occurs more than once identically),
     'conflicting_key' (two or more different rows), 'null_created_at'.
     Conflicting and NULL-created rows go to ``quarantine`` as they are; every
-    other (date, id) goes to ``clean`` once, repeats removed.  When tables are
-    written, the per-(date, id) statistics are checkpointed once and shared by
-    the report and both writes.
+    other (date, id) goes to ``clean`` once.  Only the few keys with a problem
+    are kept in between, and only repeated rows are compared again, so the sound
+    rows cross one shuffle, which gathers each date into few files.
     """
-    if not (quarantine or clean):
-        k = _per_key_day(dated)
-    else:
+    problems = _per_key_day(dated).where((F.col("max_copies") > 1) | (F.col("distinct_rows") > 1) | F.col("null_created_at"))
+    if quarantine or clean:
         spark = dated.sparkSession
         ensure_checkpoint_dir(dated)
-        # The distinct rows feed both the statistics and the clean table; keep them for the job
-        # (recomputed from the source if an executor holding them is lost).
-        rc = _row_counts(dated).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            k = _per_key_day(dated, rc).checkpoint()
-            bad = k.where((F.col("distinct_rows") > 1) | F.col("null_created_at")).select("date", "id")
-            if quarantine:
-                P.create_only(spark, dated.join(bad, ["date", "id"], "left_semi"), quarantine, "parquet",
-                              partition_by=["date"])
-            if clean:
-                one = rc.drop("_copies").join(bad, ["date", "id"], "left_anti")
-                P.create_only(spark, one.select(*dated.columns), clean, "parquet", partition_by=["date"])
-        finally:
-            rc.unpersist()
+        problems = problems.checkpoint()
+        bad = (F.col("distinct_rows") > 1) | F.col("null_created_at")
+
+        def rows(keys: DataFrame, how: str) -> DataFrame:
+            same = dated["date"].eqNullSafe(keys["date"]) & dated["id"].eqNullSafe(keys["id"])
+            return dated.join(keys, same, how)
+
+        if quarantine:
+            P.create_only(spark, rows(problems.where(bad), "left_semi").hint("rebalance", "date"), quarantine, "parquet",
+                          partition_by=["date"])
+        if clean:
+            once = rows(problems, "left_anti").union(rows(problems.where(~bad), "left_semi").distinct())
+            P.create_only(spark, once.hint("rebalance", "date"), clean, "parquet", partition_by=["date"])
     reasons = F.array_compact(F.array(
         F.when(F.col("max_copies") > 1, F.lit("repeated_row")),
         F.when(F.col("distinct_rows") > 1, F.lit("conflicting_key")),
         F.when(F.col("null_created_at"), F.lit("null_created_at"))))
-    return k.select("date", "id", F.explode(reasons).alias("reason"), F.col("rows").cast("bigint").alias("n_rows"))
+    return problems.select("date", "id", F.explode(reasons).alias("reason"), F.col("rows").cast("bigint").alias("n_rows"))
 
 
 def order_snapshot_validation(spark: SparkSession, tables: str) -> DataFrame:
@@ -99,15 +96,14 @@ def order_snapshot_validation(spark: SparkSession, tables: str) -> DataFrame:
                               f"{db}.ods_trade_order_clean")
 
 
-def _order_pairs(spark: SparkSession, tables: str) -> tuple[DataFrame, list[str]]:
+def _order_pairs(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     dated = read_table(spark, tables, ORDERS)
-    days = dated_days(dated)
-    return consecutive_pairs(key_days(dated, ORDER_KEYS), ORDER_KEYS, days), days
+    return consecutive_pairs(key_days(dated, ORDER_KEYS, columns), ORDER_KEYS, dated_days(dated))
 
 
 def snapshot_daily_diff(spark: SparkSession, tables: str) -> DataFrame:
     """How each order changed between consecutive business dates, counted per date pair."""
-    pairs, _ = _order_pairs(spark, tables)
+    pairs = _order_pairs(spark, tables, *ORDER_TRACKED)
     dated_schema = read_table(spark, tables, ORDERS).schema
     types = {f.name: f.dataType for f in dated_schema.fields}
     p, c = F.col("prev_row"), F.col(ROW)
@@ -126,7 +122,7 @@ def snapshot_daily_diff(spark: SparkSession, tables: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """Status moves of orders from one business date to the next, counted over all date pairs."""
-    pairs, _ = _order_pairs(spark, tables)
+    pairs = _order_pairs(spark, tables, "status")
     both = (F.col("prev_row").isNotNull() & F.col(ROW).isNotNull()
             & ~F.col("prev_conflict") & ~F.col(CONFLICT))
     moved = both & ~F.col("prev_row.status").eqNullSafe(F.col("row.status"))
@@ -138,7 +134,7 @@ def order_status_transitions(spark: SparkSession, tables: str) -> DataFrame:
 def shop_member_tier_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Membership tier moves per business date, from-tier and to-tier shown with NULL as ''."""
     dated = read_table(spark, tables, SHOP_MEMBERS)
-    pairs = consecutive_pairs(key_days(dated, SHOP_MEMBER_KEYS), SHOP_MEMBER_KEYS, dated_days(dated))
+    pairs = consecutive_pairs(key_days(dated, SHOP_MEMBER_KEYS, ["tier"]), SHOP_MEMBER_KEYS, dated_days(dated))
     tier_type = dated.schema["tier"].dataType
     both = (F.col("prev_row").isNotNull() & F.col(ROW).isNotNull()
             & ~F.col("prev_conflict") & ~F.col(CONFLICT))
@@ -157,9 +153,8 @@ def vanished_and_returned_orders(spark: SparkSession, tables: str) -> DataFrame:
     """
     dated = read_table(spark, tables, ORDERS)
     days = dated_days(dated)
-    index = F.create_map(*[x for i, d in enumerate(days) for x in (F.lit(d), F.lit(i))])
     day_at = F.array(*[F.lit(d) for d in days])
-    present = dated.select("id", index[F.col("date")].alias("i")).distinct()
+    present = dated.select("id", "date").join(F.broadcast(calendar(spark, days, number="i")), "date").select("id", "i").distinct()
     w = Window.partitionBy("id").orderBy("i")
     nxt = F.lead("i").over(w)
     gaps = (present.select("id", "i", nxt.alias("next_i"), F.min("i").over(
@@ -218,7 +213,7 @@ def order_amount_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame
 def order_amount_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Amounts corrected after an order was placed: per business date, orders whose amount changed
     since the previous date (one distinct row on both days), with the net and absolute change."""
-    pairs, _ = _order_pairs(spark, tables)
+    pairs = _order_pairs(spark, tables, "amount")
     both = (F.col("prev_row").isNotNull() & F.col(ROW).isNotNull()
             & ~F.col("prev_conflict") & ~F.col(CONFLICT))
     delta = F.col("row.amount") - F.col("prev_row.amount")
@@ -233,7 +228,7 @@ def shop_member_points_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Per business date and shop: memberships whose points changed since the previous date, and the
     total change (a first setting from NULL counts from 0)."""
     dated = read_table(spark, tables, SHOP_MEMBERS)
-    pairs = consecutive_pairs(key_days(dated, SHOP_MEMBER_KEYS), SHOP_MEMBER_KEYS, dated_days(dated))
+    pairs = consecutive_pairs(key_days(dated, SHOP_MEMBER_KEYS, ["points"]), SHOP_MEMBER_KEYS, dated_days(dated))
     both = (F.col("prev_row").isNotNull() & F.col(ROW).isNotNull()
             & ~F.col("prev_conflict") & ~F.col(CONFLICT))
     changed = both & ~F.col("prev_row.points").eqNullSafe(F.col("row.points"))

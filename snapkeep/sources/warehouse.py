@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,10 @@ def dated_days(dated: DataFrame, partition_column: str = PARTITION_COLUMN) -> li
     """The distinct business dates of a dated table, ascending (one small row per date)."""
     rows = dated.select(partition_column).distinct().orderBy(partition_column).collect()
     return [r[0] for r in rows if r[0] is not None]
+
+
+def calendar(spark: SparkSession, days: Sequence[str], first: int = 0, partition_column: str = PARTITION_COLUMN,
+             number: str = "day") -> DataFrame:
+    """The business dates with their running number: a small table to join, one row per date."""
+    return (spark.range(1).select(F.posexplode(F.array(*[F.lit(d) for d in days])).alias(number, partition_column))
+            .select(partition_column, (F.col(number) + first).alias(number)))

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -15,9 +16,9 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="snapkeep-test-"))
     s = builder.getOrCreate()
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="snapkeep-test-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from snapkeep.operators.snapshots import consecutive_pairs, key_days
-from snapkeep.plans.history_reports import overlap_pairs
+from snapkeep.plans.history_reports import integrity_report
 
 DAYS = ["20240301", "20240302", "20240303", "20240304"]
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -23,7 +23,7 @@ def test_consecutive_pairs_match_brute_force(spark, rows):
     got = {(r["id"], r["prev_date"], r["date"],
             None if r["prev_row"] is None else r["prev_row"]["v"], r["prev_conflict"],
             None if r["row"] is None else r["row"]["v"], r["conflict"])
-           for r in consecutive_pairs(key_days(df, ["id"]), ["id"], DAYS).collect()}
+           for r in consecutive_pairs(key_days(df, ["id"], ["v"]), ["id"], DAYS).collect()}
     by_day = {}
     for k, d, v in rows:
         by_day.setdefault((k, d), set()).add(v)
@@ -57,7 +57,7 @@ def test_overlap_sweep_matches_pairwise_count(spark, raw):
             for i, (k, s, e) in enumerate(raw)}
     order = sorted(rows, key=lambda r: (r[0], r[1], r[2] or dt.datetime.max, r[3]))
     df = spark.createDataFrame(order, "id bigint, start_at timestamp_ntz, expired_at timestamp_ntz, n int")
-    got = {r["id"]: r["n"] for r in overlap_pairs(df, ["id"]).collect()}
+    got = {r["id"]: r["n"] for r in integrity_report(df, ["id"]).where("problem = 'overlap'").collect()}
     want = {}
     for a, b in itertools.combinations(order, 2):
         if a[0] == b[0]:

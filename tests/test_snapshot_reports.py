@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from snapkeep.plans import snapshot_reports as sr
+from snapkeep.session import work_database
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -48,3 +51,24 @@ def test_quantiles_within_one_percent_of_rank(spark, sf001):
             hi = sum(1 for a in amounts if a <= v)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r["date"], q, v)
+
+
+def test_validation_splits_rows_without_loss(spark):
+    t = dt.datetime(2024, 3, 1)
+    rows = [(1, "a", t, "20240301"), (2, "a", t, "20240301"), (2, "a", t, "20240301"), (3, "a", t, "20240301"), (3, "b", t, "20240301"),
+            (3, "b", t, "20240301"), (4, "a", None, "20240301"), (None, "a", t, "20240301"), (None, "b", t, "20240301"), (3, "a", t, "20240302")]
+    dated = spark.createDataFrame(rows, "id bigint, status string, created_at timestamp_ntz, date string")
+    db = work_database(spark, "validation")
+    report = sr.validate_snapshots(dated, f"{db}.bad", f"{db}.clean")
+    assert {tuple(r) for r in report.collect()} == {
+        ("20240301", 2, "repeated_row", 2), ("20240301", 3, "repeated_row", 3), ("20240301", 3, "conflicting_key", 3),
+        ("20240301", 4, "null_created_at", 1), ("20240301", None, "conflicting_key", 2)}
+    order = lambda found: sorted(map(tuple, found), key=str)
+    assert order(spark.table(f"{db}.bad").select(dated.columns).collect()) == order(rows[3:9])
+    assert order(spark.table(f"{db}.clean").select(dated.columns).collect()) == order([rows[0], rows[1], rows[9]])
+
+
+def test_day_to_day_reports_leave_wide_text_behind(spark, sf0001):
+    for report in (sr.snapshot_daily_diff, sr.order_status_transitions, sr.order_amount_corrections):
+        plan = report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "remark" in line and ("Exchange" in line or "Window" in line)]
