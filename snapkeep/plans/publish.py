@@ -46,9 +46,9 @@ def properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}
 
 
-def set_properties(spark: SparkSession, name: str, props: dict[str, str]) -> None:
+def set_properties(spark: SparkSession, name: str, props: dict[str, str], kind: str = "TABLE") -> None:
     body = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-    spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ({body})")
+    spark.sql(f"ALTER {kind} {quote(name)} SET TBLPROPERTIES ({body})")
 
 
 def merge_tag(snapshot: DataFrame, keys: Sequence[str], tracked: Sequence[str], date: str, *options: object) -> str:

@@ -19,6 +19,7 @@ from snapkeep.operators.change_log import apply_changes
 from snapkeep.operators.fold import first_failing_date, fold_days
 from snapkeep.operators.history import END, START, normalize_bounds
 from snapkeep.plans import publish as P
+from snapkeep.plans import segmented_history as S
 from snapkeep.plans.history_tables import CLEAN, LAST_DATE, STOPPED_AT
 from snapkeep.plans.loads import load_table
 from snapkeep.session import ensure_checkpoint_dir
@@ -66,15 +67,19 @@ def resume_history(spark: SparkSession, history_table: str, dated_table: str, ke
     dates = [d for d in dated_days(dated) if d > last]
     if not dates:
         return []
-    fold = fold_days(spark.table(history_table), dated, keys, tracked, dates, closed_rows_distinct=known.get(CLEAN) == "true")
+    segmented = S.is_segmented(spark, history_table)
+    if segmented:
+        fold = S.fold_segmented(spark, history_table, dated, keys, tracked, dates)
+    else:
+        fold = fold_days(spark.table(history_table), dated, keys, tracked, dates, closed_rows_distinct=known.get(CLEAN) == "true")
     held = [d for d in dates if fold.stopped_at and d > fold.stopped_at]
     outcome = {LAST_DATE: (fold.merged_dates or [last])[-1], STOPPED_AT: fold.stopped_at or "", HELD: ",".join(held)}
     if fold.stopped_at:
         log.warning("%s: copy %s rejected, held back: %s", history_table, fold.stopped_at, held)
-    if fold.merged_dates:
+    if fold.merged_dates and not segmented:
         P.publish(spark, fold.history, history_table, f"fold:{outcome[LAST_DATE]}", extra={CLEAN: "true", **outcome})
     else:
-        P.set_properties(spark, history_table, outcome)
+        P.set_properties(spark, history_table, outcome, "VIEW" if segmented else "TABLE")
     return fold.merged_dates
 
 
@@ -96,6 +101,8 @@ def replay_day(spark: SparkSession, history_table: str, dated_table: str, keys:
     that a version had then.  The copies must reach back to the date before.  If the late copy holds a key with different
     values, it is refused and the history stays as it was.
     """
+    if S.is_segmented(spark, history_table):
+        raise ValueError(f"{history_table} never rewrites its closed versions; rebuild it to take in a late date")
     dated, last = spark.table(dated_table), P.properties(spark, history_table).get(LAST_DATE, "")
     days = [d for d in dated_days(dated) if d <= last]
     if date not in days[1:-1]:

@@ -11,8 +11,9 @@ from snapkeep.operators.fold import fold_days
 from snapkeep.operators.history import merge_history
 from snapkeep.plans import member_history as mh
 from snapkeep.plans import publish as P
-from snapkeep.plans.recovery import HELD, quarantine_name, repair_snapshot_day, replay_day, resume_history
 from snapkeep.plans.history_tables import LAST_DATE, STOPPED_AT
+from snapkeep.plans.recovery import HELD, quarantine_name, repair_snapshot_day, replay_day, resume_history
+from snapkeep.plans.segmented_history import segment_history_table
 from snapkeep.plans.source_copies import load_balanced
 from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
@@ -84,10 +85,13 @@ def test_changes_apply_in_order_and_conflicts_fail(spark):
         apply_changes(copy, changes.where("id != 3"), "id").collect()
 
 
-def test_resume_after_repair(spark):
+@pytest.mark.parametrize("segmented", [False, True])
+def test_resume_after_repair(spark, segmented):
     copies = [(1, "a", "x", "20240301"), (1, "b", "x", "20240302"), (1, "b", "y", "20240302"), (2, "a", "x", "20240302"),
               (2, "b", "x", "20240303")]
     copy, history = tables(spark, copies)
+    if segmented:
+        segment_history_table(spark, history)
     assert resume_history(spark, history, copy, ["id"], ["status"]) == ["20240301"]
     assert resume_history(spark, history, copy, ["id"], ["status"]) == []
     known = P.properties(spark, history)
