@@ -15,7 +15,7 @@ from snapkeep.plans.loads import sync_table
 from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
 from snapkeep.sources.jdbc import (DEFAULT_MAX_PARTITIONS, FrameSource, JdbcSource, balanced_boundaries, boundary_index,
-                                   plan_split, range_index, read_source, split_bounds_column)
+                                   plan_split, read_source, split_bounds_column)
 from snapkeep.sources.warehouse import snapshot_day
 
 ORDER_SOURCE = "trade_order_src"
@@ -152,6 +152,32 @@ def member_full_first_load(spark: SparkSession, tables: str) -> DataFrame:
     return spark.table(target)
 
 
+def compare_reads(range_read: DataFrame, snapshot: DataFrame, key: str, cuts: list[int]) -> DataFrame:
+    """Per key range: rows of a split read against a consistent snapshot of the same table.
+
+    A split read opens one connection per range, each at its own moment, so a
+    table written during the read can come back with keys missing, repeated or
+    changed relative to any single moment.  ``cuts`` are the keys between the
+    ranges.  Columns: range_index, range_rows, snapshot_rows, missing (keys only
+    in the snapshot), extra (keys only in the split read), changed (keys whose
+    rows differ), consistent.
+    """
+    def per_key(df: DataFrame, name: str) -> DataFrame:
+        row = F.struct(*[F.col(c) for c in df.columns])
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"{name}_n"), F.min(row).alias(name),
+                                   F.max(row).alias(f"{name}_max"))
+
+    j = per_key(range_read, "r").join(per_key(snapshot, "s"), key, "full")
+    differs = (~F.col("r").eqNullSafe(F.col("s"))) | (~F.col("r").eqNullSafe(F.col("r_max"))) | (F.col("r_n") != F.col("s_n"))
+    out = j.groupBy(boundary_index(F.col(key), cuts).cast("bigint").alias("range_index")).agg(
+        F.coalesce(F.sum("r_n"), F.lit(0)).cast("bigint").alias("range_rows"),
+        F.coalesce(F.sum("s_n"), F.lit(0)).cast("bigint").alias("snapshot_rows"),
+        F.count(F.when(F.col("r").isNull(), 1)).alias("missing"),
+        F.count(F.when(F.col("s").isNull(), 1)).alias("extra"),
+        F.count(F.when(F.col("r").isNotNull() & F.col("s").isNotNull() & differs, 1)).alias("changed"))
+    return out.withColumn("consistent", (F.col("missing") + F.col("extra") + F.col("changed")) == 0)
+
+
 # --- reference SQL --------------------------------------------------------------------------
 
 SOURCE_FULL_SCAN_SQL = "SELECT * FROM trade_order_src"
@@ -197,30 +223,3 @@ ORDER_SNAPSHOT_DAILY_LOAD_SQL = _ORDER_COPY_WITH_DAY.format(day="20240315")
 ORDER_SNAPSHOT_DAY_RELOAD_SQL = _ORDER_COPY_WITH_DAY.format(day="20240314")
 WAREHOUSE_TABLE_SCAN_SQL = "SELECT * FROM ods_trade_order"
 MEMBER_FULL_REFRESH_SQL = ALIGN_MEMBERS_SQL
-
-
-def compare_reads(range_read: DataFrame, snapshot: DataFrame, key: str, split) -> DataFrame:
-    """Per key range: rows of a split read against a consistent snapshot of the same table.
-
-    A split read opens one connection per range, each at its own moment, so a
-    table written during the read can come back with keys missing, repeated or
-    changed relative to any single moment.  Rows are matched on ``key`` and
-    placed in the range of ``split.column``.  Columns: range_index, range_rows,
-    snapshot_rows, missing (keys only in the snapshot), extra (keys only in the
-    split read), changed (keys whose rows differ), consistent.
-    """
-    def per_key(df: DataFrame, name: str) -> DataFrame:
-        row = F.struct(*[F.col(c) for c in df.columns])
-        return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"{name}_n"), F.min(row).alias(name),
-                                   F.max(row).alias(f"{name}_max"))
-
-    j = per_key(range_read, "r").join(per_key(snapshot, "s"), key, "full")
-    differs = (~F.col("r").eqNullSafe(F.col("s"))) | (~F.col("r").eqNullSafe(F.col("r_max"))) | (F.col("r_n") != F.col("s_n"))
-    where = F.coalesce(F.col(f"r.{split.column}"), F.col(f"s.{split.column}"))
-    out = j.groupBy(range_index(where, split).cast("bigint").alias("range_index")).agg(
-        F.coalesce(F.sum("r_n"), F.lit(0)).cast("bigint").alias("range_rows"),
-        F.coalesce(F.sum("s_n"), F.lit(0)).cast("bigint").alias("snapshot_rows"),
-        F.count(F.when(F.col("r").isNull(), 1)).alias("missing"),
-        F.count(F.when(F.col("s").isNull(), 1)).alias("extra"),
-        F.count(F.when(F.col("r").isNotNull() & F.col("s").isNotNull() & differs, 1)).alias("changed"))
-    return out.withColumn("consistent", (F.col("missing") + F.col("extra") + F.col("changed")) == 0)
