@@ -1,7 +1,8 @@
 """Which pages to crawl or keep, judged by their address alone: rules first, then gradient-boosted trees.
 
 The trees see lexical features of an address: lengths, depth, share of digits, entropy, parameters, and how often addresses
-with the same host suffix were blocked.  They learn from labelled addresses.
+with the same host suffix were blocked.  They learn from labelled addresses.  Labels that were made from the hosts say nothing
+about other pages of a suffix; with these, the trees see no features of the host.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ SAMPLE_URLS = 20_000
 SUFFIX_COUNTERS = 4096
 SIGNS = "abcdefghijklmnopqrstuvwxyz0123456789-_.~/?=&%:#+"
 FEATURES = ["length", "host_length", "depth", "host_depth", "digits", "entropy", "parameters", "top_blocked", "site_blocked"]
+HOST_FEATURES = {"host_length", "host_depth", "top_blocked", "site_blocked"}
 SEED = 5
 
 
@@ -38,9 +40,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
     return F.coalesce(*(F.when(holds(rule), F.lit(rule)) for rule in sorted(rules, key=lambda r: (-len(r), r))), F.lit(None).cast("string"))
 
 
-def _with_features(urls: DataFrame, blocked: DataFrame) -> DataFrame:
-    """``urls`` with the columns of ``FEATURES``, all computed from ``url``, ``host`` and ``path``."""
-    url = F.coalesce(F.lower("url"), F.lit(""))
+def _with_features(urls: DataFrame, blocked: DataFrame, hosts: bool) -> DataFrame:
+    """``urls`` with the columns of ``FEATURES``, all computed from ``url``, ``host`` and ``path``.
+
+    Without ``hosts``, those that describe the whole address leave out all up to the end of the host.
+    """
+    url = F.coalesce(F.lower("url" if hosts else F.regexp_replace("url", r"(?s)^.*?://[^/?#]*", "")), F.lit(""))
     length = F.greatest(F.length(url), F.lit(1))
     count = lambda text, sign: F.length(text) - F.length(F.replace(text, sign, F.lit("")))
     share = lambda sign: count(url, sign) / length
@@ -60,10 +65,12 @@ def _counter(labels: int) -> Column:
     return F.pmod(F.xxhash64(F.substring_index("host", ".", -labels), F.lit(labels)), F.lit(SUFFIX_COUNTERS)).cast("int")
 
 
-def judge_urls(urls: DataFrame, labelled: DataFrame, rules: dict[str, str] = RULES, sample_urls: int = SAMPLE_URLS) -> DataFrame:
+def judge_urls(urls: DataFrame, labelled: DataFrame, rules: dict[str, str] = RULES, sample_urls: int = SAMPLE_URLS,
+               hosts: bool = True) -> DataFrame:
     """A verdict for every row of ``urls`` (``page_id``, ``url``; other columns are ignored).
 
-    ``labelled`` has ``url`` and ``blocked`` (true or false).  Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none
+    ``labelled`` has ``url`` and ``blocked`` (true or false); set ``hosts`` to false if the labels follow from the hosts, so that
+    the trees judge by the rest of an address.  Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none
     holds), ``verdict`` (``block`` or ``allow``) and ``score``, the trees' probability of ``block``.  With labels of one kind or
     none, addresses without a rule are allowed unless all labels say block.  Null addresses are judged like empty ones.
     """
@@ -74,12 +81,12 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: dict[str, str] = RUL
         F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")).collect()
     blocked = spark.createDataFrame([(r["counter"], (r["n_blocked"] + 1) / (r["n"] + 2)) for r in counts], "counter int, share double")
     n, n_blocked = sum(r["n"] for r in counts), sum(r["n_blocked"] for r in counts)
-    rows = _with_features(parts(urls, "page_id"), blocked)
+    rows = _with_features(parts(urls, "page_id"), blocked, hosts)
     if 0 < n_blocked < n:
         chosen = known.where(F.pmod(F.xxhash64("url"), F.lit(1_000_003)) < 1_000_003 * min(1.0, 2 * sample_urls / n))
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        vectors = VectorAssembler(inputCols=[f for f in FEATURES if hosts or f not in HOST_FEATURES], outputCol="features")
         trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=4, stepSize=0.3, seed=SEED)
-        model = trees.fit(vectors.transform(_with_features(chosen, blocked)).select("features", F.col("blocked").cast("double").alias("label")))
+        model = trees.fit(vectors.transform(_with_features(chosen, blocked, hosts)).select("features", F.col("blocked").cast("double").alias("label")))
         rows = model.transform(vectors.transform(rows)).withColumn("score", vector_to_array("probability")[1])
     else:
         rows = rows.withColumn("score", F.lit(1.0 if n_blocked else 0.0))
@@ -91,8 +98,8 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: dict[str, str] = RUL
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A verdict for the address of every page; the trees learn from the addresses that the rules decide."""
+    """A verdict for the address of every page; the trees learn from the addresses that the rules decide, hosts left out."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
     rule = matching_rule(*host_and_path(F.col("url")))
     verdict = F.create_map(*(F.lit(x) for pair in RULES.items() for x in pair))[rule]
-    return judge_urls(pages, pages.where(rule.isNotNull()).select("url", (verdict == "block").alias("blocked")))
+    return judge_urls(pages, pages.where(rule.isNotNull()).select("url", (verdict == "block").alias("blocked")), hosts=False)

@@ -111,6 +111,15 @@ def test_url_rules_and_trees(spark):
     assert (found[2]["verdict"], found[3]["verdict"], found[90]["verdict"], found[91]["verdict"]) == ("allow", "block", "block", "allow")
 
 
+def test_url_rules_do_not_teach_the_trees_hosts(spark, tmp_path):
+    hosts = ["a.example.net", "b.example.com", "c.example.org"]
+    rows = [(i * 3 + k, f"http://{host}/{['en', 'de', 'fr', 'es'][i % 4]}/{i}") for i in range(200) for k, host in enumerate(hosts)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r["page_id"]: r for r in urls.page_verdicts(spark, str(tmp_path)).collect()}
+    pairs = [(found[i * 3 + 1], found[i * 3 + 2]) for i in range(200) if i % 4 in (0, 3)]
+    assert all(a["rule"] is b["rule"] is None and (a["verdict"], a["score"]) == (b["verdict"], b["score"]) for a, b in pairs)
+
+
 def test_language_model_counts_and_totals(spark):
     rows = texts()
     found = {r["doc_id"]: r for r in language_model.score_texts(frame(spark, rows), F.col("doc_id") % 3 != 0).collect()}
