@@ -28,8 +28,14 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def texts_in_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are mostly in one of the languages that the documents name; texts without letters go."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Documents that are mostly in one of the languages that the documents name; texts without letters go.
+
+    If no document names a language, there is none to tell apart, and every text with letters stays.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from snapkeep.llm import byte_pairs, chat, language, language_model, near_duplicates, nearest_vectors, packing, quality, urls, vector_duplicates
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, quality_score string"
@@ -142,6 +143,12 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert [s["lang"] for s in found[6]["lang_spans"]] == ["en", "de"] and 0.4 < found[6]["lang_score"] < 0.6
 
 
+def test_texts_stay_when_no_document_names_a_language(spark):
+    docs = frame(spark, ["the quiet house", "дом", None, "", "12 34 !"])
+    kept = corpus_pipeline.texts_in_one_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
 def test_quality_of_held_out_texts(spark):
     r = random.Random(5)
     good = lambda: " ".join(r.choice(["river", "stone", "evening", "window", "letter", "quiet"]) for _ in range(60))
