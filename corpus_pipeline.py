@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm.language import UNKNOWN, identify_languages, learn_languages
-from snapkeep.llm.near_duplicates import near_duplicates
+from snapkeep.llm.near_duplicates import near_duplicates, text_key
 from snapkeep.llm.packing import pack_documents
 from snapkeep.llm.quality import fit_quality, score_quality
 from snapkeep.llm.storage import stored
@@ -40,9 +40,11 @@ def texts_in_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates; of repeated rows of one doc_id, one stays."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """The first document of every group of near-duplicates; of rows with the same doc_id and text, one stays."""
+    row = ["doc_id", "text_key"]
+    kept = near_duplicates(docs).where("kept").select(row)
+    found = docs.select("*", text_key()).join(kept, row, "left_semi").dropDuplicates(row)
+    return found.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapkeep.llm.components import block_roots, component_roots
@@ -37,6 +37,11 @@ BLOCK_ROWS = 128
 _STEPS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def text_key() -> Column:
+    """With ``doc_id``, what a row is known by: rows of one doc_id are repeats only if their texts are equal."""
+    return F.xxhash64("text").alias("text_key")
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For some texts at a time: their distinct shingle fingerprints, sorted and end to end, and the set sizes.
 
@@ -75,24 +80,24 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             set_hash = mix(sums[starts[1:]] - sums[starts[:-1]] + mix(sizes.astype(np.uint64)))
             found = signatures(shingles, sizes)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").slice(done, len(sizes)), pa.array(sizes, pa.int64()),
+                *(batch.column(name).slice(done, len(sizes)) for name in ("doc_id", "text_key")), pa.array(sizes, pa.int64()),
                 pa.array(set_hash.view(np.int64)),
                 pa.ListArray.from_arrays(np.arange(0, found.size + 1, COORDINATES, dtype=np.int32), found.view(np.int32).ravel()),
-            ], ["doc_id", "n_shingles", "set_hash", "signature"])
+            ], ["doc_id", "text_key", "n_shingles", "set_hash", "signature"])
             done += len(sizes)
 
 
 def _families(classes: DataFrame) -> DataFrame:
-    """``doc_id``, ``family`` of documents that meet another one in a posting list of their prefix."""
+    """``set_hash``, ``family`` of classes that meet another one in a posting list of their prefix."""
     value = F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(F.col("value").bitwiseAND(F.lit(0xFFFFFFFF)))
-    postings = classes.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select("doc_id", value.alias("posting"))
+    postings = classes.select("set_hash", F.posexplode("signature").alias("coordinate", "value")).select("set_hash", value.alias("posting"))
     lists = postings.groupBy("posting").agg(F.count("*").alias("size")).where("size > 1")
-    shared = postings.join(lists, "posting").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "posting"))).alias("lists"))
+    shared = postings.join(lists, "posting").groupBy("set_hash").agg(F.sort_array(F.collect_list(F.struct("size", "posting"))).alias("lists"))
     met = stored(shared.where(F.size("lists") >= MATCHES).select(
-        "doc_id", F.explode(F.slice("lists.posting", F.lit(1), F.size("lists") - (MATCHES - 1))).alias("posting")), "postings")
-    heads = met.groupBy("posting").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1")
-    stars = component_roots(met.join(heads, "posting").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
-    return stars.select(F.col("id").alias("doc_id"), F.col("root").alias("family")).union(
+        "set_hash", F.explode(F.slice("lists.posting", F.lit(1), F.size("lists") - (MATCHES - 1))).alias("posting")), "postings")
+    heads = met.groupBy("posting").agg(F.min("set_hash").alias("head"), F.count("*").alias("size")).where("size > 1")
+    stars = component_roots(met.join(heads, "posting").select(F.col("set_hash").alias("a"), F.col("head").alias("b")))
+    return stars.select(F.col("id").alias("set_hash"), F.col("root").alias("family")).union(
         stars.select("root", "root").distinct())
 
 
@@ -103,15 +108,15 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.slice(done, len(sizes))
             starts = (firsts(sizes) * 8).astype(np.int64)
             sets = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(starts), pa.py_buffer(shingles)])
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("family"), rows.column("chunks"),
-                                              sets.cast(pa.binary())], ["doc_id", "family", "chunks", "shingles"])
+            names = ["doc_id", "text_key", "family", "chunks"]
+            yield pa.RecordBatch.from_arrays([*map(rows.column, names), sets.cast(pa.binary())], [*names, "shingles"])
             done += len(sizes)
 
 
 def _confirm(rows: pd.DataFrame) -> pd.DataFrame:
     """Links within one block of a family, as a spanning tree."""
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-    ids, sizes = rows["doc_id"].to_numpy(), np.array([len(s) for s in sets])
+    ids, keys, sizes = rows["doc_id"].to_numpy(), rows["text_key"].to_numpy(), np.array([len(s) for s in sets])
     everything = np.concatenate(sets)
     marks = signatures(everything, sizes)
     order = np.argsort(everything, kind="stable")
@@ -127,44 +132,50 @@ def _confirm(rows: pd.DataFrame) -> pd.DataFrame:
             linked[i, i + 1:] = matches & (100 * shared >= PERCENT * (sizes[i] + sizes[i + 1:] - shared))
     roots = block_roots(linked | linked.T)
     hung = np.flatnonzero(roots != np.arange(len(roots)))
-    return pd.DataFrame({"a": ids[hung], "b": ids[roots[hung]]})
+    return pd.DataFrame({"a": ids[hung], "a_key": keys[hung], "b": ids[roots[hung]], "b_key": keys[roots[hung]]})
 
 
 def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """Linked rows ``a`` and ``b``, each as a pair of doc_id and text key."""
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("chunks"))
     members = families.join(sizes, "family")
     # Members grow with the corpus, so the texts are always dealt out to them, whatever a small table would allow.
-    sets = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").select("doc_id", "family", "chunks", "text").mapInArrow(
-        _with_sets, "doc_id long, family long, chunks int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), "chunks").cast("int")
+    sets = docs.join(members.hint("merge"), ["doc_id", "text_key"]).select("doc_id", "text_key", "family", "chunks", "text").mapInArrow(
+        _with_sets, "doc_id long, text_key long, family long, chunks int, shingles binary")
+    own = F.pmod(F.xxhash64("doc_id", "text_key"), "chunks").cast("int")
     blocks = (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
               .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                      "doc_id", "shingles"))
-    return blocks.groupBy("family", "low", "high").applyInPandas(_confirm, "a long, b long")
+                      "doc_id", "text_key", "shingles"))
+    found = blocks.groupBy("family", "low", "high").applyInPandas(_confirm, "a long, a_key long, b long, b_key long")
+    return found.select(*(F.struct(F.col(x).alias("doc_id"), F.col(f"{x}_key").alias("text_key")).alias(x) for x in "ab"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the near-duplicates among ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
-    Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id reachable over
-    links) and ``kept`` (whether it is that document).  Null and empty texts have no shingles and are linked with
+    Returns one row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` (the smallest doc_id reachable
+    over links) and ``kept`` (whether it is that document).  Null and empty texts have no shingles and are linked with
     nothing.  Rows with a null ``doc_id`` stay alone, with a null component, and are kept.  Repeated rows of one
-    doc_id count as one document when their texts are equal.
+    doc_id count as one document when their texts are equal, and else as documents of their own, in order of ``text_key``.
     """
-    sketches = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_hash long, signature array<int>"), "signatures")
+    texts = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
+    sketches = stored(texts.mapInArrow(
+        _sketch, "doc_id long, text_key long, n_shingles long, set_hash long, signature array<int>"), "signatures")
+    row = F.struct("doc_id", "text_key")
     known = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("head"))
-    heads = stored(known.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
-                   .select("doc_id", "signature").dropDuplicates(["doc_id"]), "classes")
-    roots = component_roots(_links(docs.select(F.col("doc_id").cast("long"), "text"), _families(heads)))
-    placed = (sketches.select("doc_id", "n_shingles", "set_hash").join(classes, ["set_hash", "n_shingles"], "left")
+    classes = known.groupBy("set_hash", "n_shingles").agg(F.min(row).alias("head"))
+    heads = stored(known.join(classes.select("head.*"), ["doc_id", "text_key"], "left_semi")
+                   .select("doc_id", "text_key", "set_hash", "signature").dropDuplicates(["doc_id", "text_key"]), "classes")
+    families = _families(heads).join(heads.select("set_hash", "doc_id", "text_key"), "set_hash")
+    roots = component_roots(_links(texts, families))
+    placed = (sketches.select("doc_id", "text_key", "n_shingles", "set_hash").join(classes, ["set_hash", "n_shingles"], "left")
               .join(roots, F.col("head") == F.col("id"), "left"))
-    component = F.coalesce("root", "head", "doc_id")
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    own = F.when(F.col("doc_id").isNotNull(), row)
+    component = F.coalesce("root", "head", own)
+    return placed.select("doc_id", "text_key", "n_shingles", component["doc_id"].alias("component_id"),
+                         F.coalesce(component == own, F.lit(True)).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups over the whole ``documents`` table."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_key")

@@ -55,6 +55,14 @@ def test_near_duplicates_equal_brute_force(spark):
         (len(s), root[i], root[i] == i) for i, s in enumerate(sets)]
 
 
+def test_different_texts_of_one_doc_id_are_documents_of_their_own(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, first), (2, second), (2, third), (2, third), (3, f"{third} end"), (4, f"{first} end"), (4, "short"), (5, None), (5, ""), (None, first)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in rows], DOCS)
+    kept = corpus_pipeline.distinct_texts(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, first), (2, second), (2, third), (4, "short"), (5, None), (5, ""), (None, first)])
+
+
 def test_token_ids_and_packing_equal_the_tokenizers_library(spark):
     rows, folder = texts(), os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
