@@ -4,15 +4,12 @@ import os
 
 import duckdb
 
-TABLES = ["trade_order_src", "ods_trade_order", "dwd_trade_order_zip", "member_src", "ods_member",
-          "ods_shop_member", "sync_runs", "trade_order_log", "ods_member_day", "dwd_member_zip"]
-
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(sf_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(sf_dir):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, file)}')")
     return con
 
 
