@@ -110,13 +110,16 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     compared too; in a language without a vocabulary all distances are 0.  Every row is a document, also a repeated one.
     """
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    texts = (rows.groupBy("lang", "text", "source").agg(F.count("*").alias("n"))
-             .groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies")))
-    found = texts.where("text <> ''").mapInArrow(_count_terms, "lang string, source string, term string, n long, documents long")
-    counts = stored(found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "source-terms")
-    vocabulary = (counts.groupBy("lang", "term").agg(F.sum("n").alias("whole"), F.sum("documents").alias("documents"))
-                  .where(F.col("documents") >= least_documents).drop("documents"))
-    kept = stored(counts.drop("documents").join(vocabulary, ["lang", "term"]), "source-vocabulary")
+    marked = rows.withColumn("mark", F.unhex(F.sha2("text", 256)))  # so that only one of equal texts is moved
+    copies = (marked.groupBy("lang", "mark", "source").agg(F.count("*").alias("n"))
+              .groupBy("lang", "mark").agg(F.collect_list(F.struct("source", "n")).alias("copies")))
+    texts = marked.where("text <> ''").groupBy("lang", "mark").agg(F.first("text").alias("text")).join(copies, ["lang", "mark"])
+    found = texts.select("lang", "text", "copies").mapInArrow(_count_terms, "lang string, source string, term string, n long, documents long")
+    # Tasks have added up their own counts already; all that is left of a term meets in one place, whatever its source.
+    counts = found.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    term = Window.partitionBy("lang", "term")
+    kept = stored(counts.select("lang", "source", "term", "n", F.sum("n").over(term).alias("whole"), F.sum("documents").over(term).alias("documents"))
+                  .where(F.col("documents") >= least_documents).drop("documents"), "source-vocabulary")
     # Per source: its occurrences, those of the language, and the size of the vocabulary; one row per source.
     langs = kept.select("lang", "term", "whole").distinct().groupBy("lang").agg(F.sum("whole").alias("whole_all"), F.count("*").alias("terms"))
     sources = (rows.select("lang", "source").distinct().join(kept.groupBy("lang", "source").agg(F.sum("n").alias("n_all")), ["lang", "source"], "left")
