@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,13 @@ BEGINNINGS = range(4, 9)
 #: Weight of a term that all texts have, against the mean of the others.  It sets a text that mentions one of the terms once
 #: apart from one that is full of it; without it both would point in the same direction.
 COMMON = 2.0
+#: Terms to find in every toxic example, if it has so many.
+COVER = 3
 NEIGHBOURS = 20
 #: A neighbour's vote is its cosine to this power.
 SHARPNESS = 4
-#: Examples that the curve is fitted on, at most.
-CURVE_EXAMPLES = 2_000
+#: Different vectors of examples that the curve is fitted on, at most.
+CURVE_VECTORS = 2_000
 #: Nearest examples returned as evidence.
 EVIDENCE = 3
 #: Texts scored before their rows are passed on.
@@ -137,6 +140,11 @@ def _log_odds(share):
     return np.log(share / (1 - share))
 
 
+def _tell_more(ratios: dict[str, float]) -> list[bool]:
+    """Which terms tell the labels apart better than each of their own beginnings does."""
+    return [all(ratios.get(term[:n], 0) < ratio for n in range(1, len(term))) for term, ratio in ratios.items()]
+
+
 def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
@@ -177,29 +185,68 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
             ratio += F.when(count > 0, 2 * count * F.ln(count / expected)).otherwise(0)
     telling = (held.where(F.col("toxic") * sizes[0] > F.col("others") * sizes[1]).withColumn("ratio", ratio)
                .where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "term").limit(TERMS).toPandas())
+    telling = telling[_tell_more(dict(zip(telling["term"], telling["ratio"], strict=True)))]
     model = ToxicityModel({t: i for i, t in enumerate(telling["term"])},
                           np.log((size + 1) / (telling["toxic"] + telling["others"]).to_numpy(np.float64)), blank=prior, prior=prior)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [[{"term": t, "n": n} for t, n in model.counts(text.as_py())] for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(counts, pa.list_(pa.struct([("term", pa.int64()), ("n", pa.int64())])))],
-                                             ["doc_id", "toxic", "counts"])
+            counts = [model.counts(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *(pa.array([[c[k] for c in one] for one in counts], pa.list_(pa.int64())) for k in (0, 1))],
+                                             ["doc_id", "toxic", "terms", "counts"])
+
+    rows = (texts.mapInArrow(count, "doc_id long, toxic int, terms array<long>, counts array<long>")
+            .groupBy("terms", "counts", "toxic").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).orderBy("doc_id", "toxic").toPandas())
+    chosen = _covering(rows, telling["others"].to_numpy(), sizes)
+    model = ToxicityModel({telling["term"].iloc[t]: i for i, t in enumerate(chosen)}, model.weights[chosen], blank=prior, prior=prior)
+    number = {t: i for i, t in enumerate(chosen)}
+    rows["counts"] = [tuple(sorted((number[t], n) for t, n in zip(*one, strict=True) if t in number)) for one in zip(rows["terms"], rows["counts"], strict=True)]
+    rows = rows.groupby(["counts", "toxic"], sort=False).agg({"doc_id": "min", "n": "sum"}).reset_index()
+    weights = [totals[label] / sizes[label] * size / sum(totals.values()) for label in (0, 1)]
+    return _with_examples(model, rows, np.array(weights)[rows["toxic"]])
 
-    rows = texts.mapInArrow(count, "doc_id long, toxic int, counts array<struct<term:long,n:long>>").orderBy("doc_id", "toxic").collect()
-    return _with_examples(model, [(row["doc_id"], row["toxic"], tuple((t, n) for t, n in row["counts"])) for row in rows],
-                          [totals[label] / sizes[label] * size / sum(totals.values()) for label in (0, 1)])
 
+def _covering(rows: pd.DataFrame, others: np.ndarray, sizes: dict[int, int]) -> list[int]:
+    """Terms that are needed to find ``COVER`` in every toxic example, the most telling first.
 
-def _with_examples(model: ToxicityModel, rows: list[tuple], weights: list[float]) -> ToxicityModel:
-    """Index the examples' different vectors, then fit the curve."""
+    Where many examples are copies of one text, all its words look telling; but they find nothing new.
+    """
+    toxic = rows[rows["toxic"] == 1]
+    held = np.zeros((len(toxic), len(others)), np.float32)
+    held[np.repeat(np.arange(len(toxic)), toxic["terms"].str.len()), np.concatenate([*toxic["terms"], []]).astype(int)] = 1
+    missing, n, chosen = np.full(len(toxic), COVER), toxic["n"].to_numpy(np.float32), []
+    while len(chosen) < len(others):
+        ratios = _ratio((n * (missing > 0)) @ held, others, sizes)
+        ratios[chosen] = 0
+        best = int(ratios.argmax())
+        if ratios[best] < LEAST_RATIO:
+            break
+        chosen.append(best)
+        missing = missing - held[:, best]
+    return chosen
+
+
+def _ratio(toxic: np.ndarray, others: np.ndarray, sizes: dict[int, int]) -> np.ndarray:
+    """Log-likelihood ratio of terms that so many toxic and other examples hold; 0 if others hold them more often."""
+    size, total = sum(sizes.values()), np.zeros(len(toxic))
+    for count, label in ((toxic, 1), (others, 0)):
+        for found, among in ((count, toxic + others), (sizes[label] - count, size - toxic - others)):
+            total += 2 * found * np.log(np.maximum(found, 1e-9) / np.maximum(among * sizes[label] / size, 1e-9))
+    return np.where(toxic * sizes[0] > others * sizes[1], total, 0)
+
+
+def _with_examples(model: ToxicityModel, rows: pd.DataFrame, weight: np.ndarray) -> ToxicityModel:
+    """Index the different vectors of the examples, then fit the curve.
+
+    Each row stands for ``n`` examples of one label with the same ``counts``, each of this ``weight``.
+    """
     places: dict[tuple, int] = {}
-    at = np.array([places.setdefault(counts, len(places)) for _, _, counts in rows])
-    toxic = np.array([y for _, y, _ in rows])
-    weight = np.array(weights)[toxic]
-    votes = [np.bincount(at, weight * y, len(places)) for y in (toxic, 1)]
+    at = np.array([places.setdefault(counts, len(places)) for counts in rows["counts"]])
+    toxic, n = rows["toxic"].to_numpy(), rows["n"].to_numpy()
+    model.toxic, model.total = (np.bincount(at, weight * n * y, len(places)) for y in (toxic, 1))
+    model.ids = rows["doc_id"].to_numpy(np.int64)[np.unique(at, return_index=True)[1]]
     if () in places:
-        model.blank = float((votes[0][places[()]] + model.prior) / (votes[1][places[()]] + 1))
+        model.blank = float((model.toxic[places[()]] + model.prior) / (model.total[places[()]] + 1))
     vectors = [(i, *model.vector(counts)) for counts, i in places.items() if counts]
     if not vectors:
         return model
@@ -207,12 +254,9 @@ def _with_examples(model: ToxicityModel, rows: list[tuple], weights: list[float]
     owners = np.repeat([v[0] for v in vectors], [len(v[1]) for v in vectors])
     order = np.lexsort((owners, terms))
     model.index = BlockMaxIndex.build(terms[order], owners[order], values[order], len(places))
-    model.toxic, model.total = votes
-    model.ids = np.array([rows[i][0] for i in np.unique(at, return_index=True)[1]], np.int64)
-    step = -(-len(rows) // CURVE_EXAMPLES)
-    some = range(0, len(rows), step)
-    shares = np.array([model.vote(rows[i][2], (at[i], weight[i] * toxic[i], weight[i]))[0] for i in some])
-    model.curve = _fit_curve(shares, toxic[some], weight[some])
+    some = np.arange(0, len(rows), -(-len(rows) // CURVE_VECTORS))
+    shares = np.array([model.vote(rows["counts"][i], (at[i], weight[i] * toxic[i], weight[i]))[0] for i in some])
+    model.curve = _fit_curve(shares, toxic[some], (weight * n)[some])
     return model
 
 
