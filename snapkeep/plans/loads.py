@@ -11,8 +11,8 @@ An existing target fixes the schema: the extract is aligned to it by name and
 cast to its types before anything is written.  The aligned extract is first
 staged as a table next to the target, so a source read that fails midway (a
 dropped database connection, say) never touches the target; only then is the
-target overwritten, reading from the staged copy.  Partition replacement uses
-a static ``PARTITION`` clause, which rewrites only that date's directory.
+target overwritten, reading from the staged copy.  A dated partition is written
+to a folder of its own and put in place in one step.
 """
 
 from __future__ import annotations
@@ -91,9 +91,7 @@ def write_staged(spark: SparkSession, staged: str, target: str, date: str | None
     elif date is None:
         P.publish(spark, rows, target, "full refresh")  # the old rows stay until the new ones are complete
     else:
-        cols = ", ".join(quote(c) for c in rows.columns)
-        clause = f"PARTITION ({quote(partition_column)} = '{validate_business_date(date)}')"
-        spark.sql(f"INSERT OVERWRITE TABLE {quote(target)} {clause} SELECT {cols} FROM {quote(staged)}")
+        P.replace_partitions(spark, rows.withColumn(partition_column, F.lit(validate_business_date(date))), target, partition_column, [date])
     _drop(spark, staged)
 
 

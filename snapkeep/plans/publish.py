@@ -12,6 +12,7 @@ The swap assumes one writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
@@ -159,3 +160,34 @@ def create_only(spark: SparkSession, df: DataFrame, target: str, fmt: str,
             spark.sql(f"DROP TABLE {quote(target)}")
         raise
     set_properties(spark, target, {GENERATION: "1", **(extra or {})})
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect():
+        if row[0] == "Location":
+            return row[1].rstrip("/")
+    raise RuntimeError(f"cannot tell where {name} is stored")
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, column: str, values: Sequence[str]) -> None:
+    """Replace the partitions ``values`` of ``table`` by those that ``rows`` holds, each in one step.
+
+    All new files are complete before the first partition is pointed at them, so readers see every partition either as it
+    was or as it will be, and a stopped run can be started again.  A value without rows leaves an empty partition.  The old
+    files stay where they are, for queries that still read them.
+    """
+    known = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()}
+    # Folders below one that starts with an underscore are no partitions to anyone who reads the table's files directly.
+    folder, fmt = f"{table_location(spark, table)}/_replaced/{uuid.uuid4().hex[:12]}", table_format(spark, table)
+    order = [c for c in spark.table(table).columns if c != column]
+    for value in values if len(values) == 1 else ():
+        rows.where(F.col(column) == value).select(*order).write.format(fmt).save(f"{folder}/{column}={value}")
+    if len(values) > 1:
+        rows.where(F.col(column).isin(*values)).select(*order, column).write.format(fmt).partitionBy(column).save(folder)
+        for value in set(values) - {r[0] for r in spark.read.format(fmt).load(folder).select(F.col(column).cast("string")).distinct().collect()}:
+            rows.where("false").select(*order).write.format(fmt).save(f"{folder}/{column}={value}")
+    for value in values:
+        place = f"PARTITION ({quote(column)} = '{value}')"
+        spark.sql(f"ALTER TABLE {quote(table)} {place} SET LOCATION '{folder}/{column}={value}'" if value in known else
+                  f"ALTER TABLE {quote(table)} ADD {place} LOCATION '{folder}/{column}={value}'")
+    spark.catalog.refreshTable(table)

@@ -21,7 +21,7 @@ from snapkeep.operators.history import END, START, normalize_bounds
 from snapkeep.plans import publish as P
 from snapkeep.plans import segmented_history as S
 from snapkeep.plans.history_tables import CLEAN, LAST_DATE, STOPPED_AT
-from snapkeep.plans.loads import load_table
+from snapkeep.plans.loads import load_table, stage_extract, write_staged
 from snapkeep.session import ensure_checkpoint_dir
 from snapkeep.sources.warehouse import PARTITION_COLUMN, dated_days, snapshot_day
 
@@ -39,8 +39,8 @@ def quarantine_name(table: str) -> str:
 def repair_snapshot_day(spark: SparkSession, dated_table: str, changes: DataFrame, key: str, date: str) -> None:
     """Replace the copy of ``date`` by the previous date's copy with that day's logged changes applied.
 
-    A copy that holds a key with different values is first kept in the table's quarantine, under its date.  Only the
-    partition ``date`` is replaced, once the new copy is complete.
+    A copy that holds a key with different values is kept in the table's quarantine, under its date, before the partition
+    ``date`` is replaced.  Nothing is changed until the new copy is complete and checked.
     """
     dated = spark.table(dated_table)
     start = dt.datetime.strptime(validate_business_date(date), "%Y%m%d")
@@ -50,9 +50,10 @@ def repair_snapshot_day(spark: SparkSession, dated_table: str, changes: DataFram
     since = dt.datetime.strptime(earlier[-1], "%Y%m%d") + dt.timedelta(days=1)
     logged = changes.where((F.col("changed_at") >= F.lit(since.isoformat(" ")).cast("timestamp_ntz"))
                            & (F.col("changed_at") < F.lit((start + dt.timedelta(days=1)).isoformat(" ")).cast("timestamp_ntz")))
+    staged = stage_extract(spark, apply_changes(snapshot_day(dated, earlier[-1]), logged, key), dated_table, date)
     if first_failing_date(dated, [key], [date]):
         load_table(spark, snapshot_day(dated, date), quarantine_name(dated_table), date)
-    load_table(spark, apply_changes(snapshot_day(dated, earlier[-1]), logged, key), dated_table, date)
+    write_staged(spark, staged, dated_table, date)
 
 
 def resume_history(spark: SparkSession, history_table: str, dated_table: str, keys: Sequence[str],
@@ -101,8 +102,6 @@ def replay_day(spark: SparkSession, history_table: str, dated_table: str, keys:
     that a version had then.  The copies must reach back to the date before.  If the late copy holds a key with different
     values, it is refused and the history stays as it was.
     """
-    if S.is_segmented(spark, history_table):
-        raise ValueError(f"{history_table} never rewrites its closed versions; rebuild it to take in a late date")
     dated, last = spark.table(dated_table), P.properties(spark, history_table).get(LAST_DATE, "")
     days = [d for d in dated_days(dated) if d <= last]
     if date not in days[1:-1]:
@@ -123,12 +122,20 @@ def replay_day(spark: SparkSession, history_table: str, dated_table: str, keys:
         raise ValueError(f"the copy of {fold.stopped_at} was merged before but now holds a key with different values")
     new = fold.history.select(history.columns)
     result = history.join(affected, list(keys), "left_anti").select(history.columns).unionByName(new)
-    P.stage(spark, result, history_table, f"replay:{date}", extra={CLEAN: "true", LAST_DATE: last})
-    staged = spark.table(P.staging_name(history_table)).join(affected, list(keys), "left_semi").select(history.columns)
-    sides = old.withColumn("_n", F.lit(-1)).unionByName(staged.withColumn("_n", F.lit(1)))
+    if S.is_segmented(spark, history_table):
+        staged = S.stage_again(spark, history_table, result, date)
+    else:
+        staged = spark.table(P.stage(spark, result, history_table, f"replay:{date}", extra={CLEAN: "true", LAST_DATE: last}))
+        ended_before = F.lit(False)
+    mine = staged.join(affected, list(keys), "left_semi").select(history.columns)
+    sides = old.where(~F.coalesce(ended_before, F.lit(False))).withColumn("_n", F.lit(-1)).unionByName(mine.withColumn("_n", F.lit(1)))
     changed = (sides.groupBy(*history.columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
                .select(*keys).distinct().count())
-    P.set_properties(spark, P.staging_name(history_table), {REPLAYED: f"{date}:{changed}"})
-    P.swap(spark, history_table)
+    if S.is_segmented(spark, history_table):
+        S.publish_again(spark, history_table, [d for d in days if d >= date])
+        P.set_properties(spark, history_table, {REPLAYED: f"{date}:{changed}"}, "VIEW")
+    else:
+        P.set_properties(spark, P.staging_name(history_table), {REPLAYED: f"{date}:{changed}"})
+        P.swap(spark, history_table)
     log.info("%s: the late copy of %s changed %d keys", history_table, date, changed)
     return changed
