@@ -61,13 +61,17 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The smallest value of each set under ``COORDINATES`` hash functions, 32 bits each; zeros for an empty set."""
+    """The smallest value of each set under ``COORDINATES`` hash functions, as 32 bits; zeros for an empty set.
+
+    Smallest values of large sets all lie near zero, so they are spread again before they are cut to 32 bits: unrelated sets
+    of any size then agree on a coordinate once in 2**32 times.
+    """
     found = np.zeros((len(sizes), COORDINATES), np.uint32)
     filled = np.flatnonzero(sizes)
     if len(filled):
         starts = firsts(sizes[filled])[:-1]
         for k, step in enumerate(_STEPS):
-            found[filled, k] = np.minimum.reduceat(shingles * step, starts) >> np.uint64(32)
+            found[filled, k] = mix(np.minimum.reduceat(shingles * step, starts)) >> np.uint64(32)
     return found
 
 

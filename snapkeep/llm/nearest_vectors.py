@@ -10,6 +10,8 @@ The table is dealt over shards of bounded size, each with its own forest; every
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +69,7 @@ def _search(rows: pd.DataFrame, neighbours: int, effort: float) -> pd.DataFrame:
     """The nearest rows of one shard for one block of queries, as a list per query."""
     index, queries = rows[~rows["asks"]], rows[rows["asks"]]
     if not len(index) or not len(queries):
-        return pd.DataFrame({"query_id": [], "near": []})
+        return pd.DataFrame({"query_id": np.zeros(0, np.int64), "near": np.zeros(0, object)})
     index = index.sort_values("vec_id", kind="stable")
     ids, vectors, asked = index["vec_id"].to_numpy(), matrix(index["embedding"]), matrix(queries["embedding"])
     forest = HashForest(vectors)
@@ -90,9 +92,17 @@ def nearest_vectors(vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS,
 
     Takes ``vec_id`` and ``embedding``; other columns are ignored.  Returns ``query_id``, ``rank`` (from 1),
     ``vec_id``, ``score``: the inner product in double precision, ties in order of vec_id.  Vectors that are null, zero or
-    hold null or non-finite components take no part.  With fewer other rows than ``neighbours``, all are returned.
+    hold null or non-finite components take no part, and those of different lengths are searched apart.  With fewer other
+    rows than ``neighbours``, all are returned.
     """
-    rows = usable(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    found = [_nearest(same, is_query, neighbours, effort) for same in usable(rows)]
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found) if found else none
+
+
+def _nearest(rows: DataFrame, is_query, neighbours: int, effort: float) -> DataFrame:
+    """``nearest_vectors`` among vectors of one length."""
     counts = rows.agg(F.count("*").alias("rows"), F.count_if(is_query).alias("queries")).first()
     shards, blocks = max(1, -(-counts["rows"] // SHARD_ROWS)), max(1, -(-counts["queries"] // QUERY_ROWS))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

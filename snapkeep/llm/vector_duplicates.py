@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -122,14 +123,22 @@ def vector_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     Takes ``vec_id``, ``embedding``, ``label``; other columns are ignored.  Returns one row per vector: ``vec_id``,
     ``n_links`` (other vectors linked directly), ``component_id`` (smallest vec_id reachable) and ``kept`` (whether it
     is that vector).  Vectors without a label, without a direction (null, zero) or with null or non-finite
-    components have no links and are kept.  Equal vectors are compared once and counted as often as they occur.
+    components have no links and are kept; those of different lengths are compared apart.  Equal vectors are compared once and counted as often as they occur.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
-    known = usable(rows.where("label is not null"))
-    classes = stored(known.groupBy("label", "embedding").agg(F.min("vec_id").alias("head"), F.count("*").alias("copies")), "vectors")
-    n = classes.count()
-    if not n:
+    found = [_classes(same, cosine) for same in usable(rows.where("label is not null"))]
+    if not found:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    component = F.coalesce("smallest", "vec_id")
+    return rows.join(reduce(DataFrame.union, found), ["label", "embedding"], "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+
+
+def _classes(known: DataFrame, cosine: float) -> DataFrame:
+    """Among vectors of one length: for each different ``label`` and ``embedding``, its ``links`` and the ``smallest`` id."""
+    classes = stored(known.groupBy("label", "embedding").agg(F.min("vec_id").alias("head"), F.count("*").alias("copies")), "vectors")
+    n = classes.groupBy("label").count().agg(F.max("count")).first()[0]  # only vectors of one label share a cell
     index = fit_index(sample(classes.withColumnRenamed("head", "vec_id"), SAMPLE_ROWS), n, cosine)
     cells = classes.select("head", "embedding").mapInPandas(lambda batches: _place(index, batches), "head long, cell long, home boolean")
     placed = stored(cells, "vector-cells").join(classes, "head")
@@ -145,12 +154,8 @@ def vector_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                    .applyInPandas(lambda block: _compare(block, cosine), "head long, n_links long, root long"), "vector-links")
     counts = found.groupBy("head").agg(F.sum("n_links").alias("others"))
     roots = component_roots(found.select(F.col("head").alias("a"), F.col("root").alias("b")))
-    heads = (classes.join(counts, "head", "left").join(roots, F.col("head") == F.col("id"), "left")
-             .select("label", "embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"), F.coalesce("root", "head").alias("smallest")))
-    component = F.coalesce("smallest", "vec_id")
-    return rows.join(heads, ["label", "embedding"], "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+    return (classes.join(counts, "head", "left").join(roots, F.col("head") == F.col("id"), "left")
+            .select("label", "embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"), F.coalesce("root", "head").alias("smallest")))
 
 
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(rows: DataFrame) -> DataFrame:
-    """Rows whose ``embedding`` can be compared: not null, not all zero, every component finite.
+def usable(rows: DataFrame) -> list[DataFrame]:
+    """Rows whose ``embedding`` can be compared, in one table for each of its lengths.
 
-    The table's dimension is the most frequent length (the larger one on a tie); other lengths are left out.
+    Null vectors, those with only zeros, and those with a null or non-finite component are left out.  Vectors of different
+    lengths have nothing to do with each other; a table has few lengths.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     found = rows.where(F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)))
-    lengths = found.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return found.where(F.size("embedding") == (lengths["n"] if lengths else 0))
+    lengths = sorted(row[0] for row in found.select(F.size("embedding")).distinct().collect())
+    return [found.where(F.size("embedding") == n) for n in lengths]
 
 
 def sample(rows: DataFrame, size: int) -> np.ndarray:

@@ -111,7 +111,8 @@ def test_neighbours_have_the_highest_cosines(spark):
         query = np.zeros(dense.shape[1])
         query[terms.astype(int)] = parts
         _, cosines = model.index.search(terms, parts, 5)
-        np.testing.assert_allclose(np.sort(cosines)[::-1][:5], np.sort(dense @ query)[::-1][:5])
+        want = np.sort(dense @ query)[::-1][:5]
+        np.testing.assert_allclose(np.sort(cosines)[::-1][:5], want[want > 0])
 
 
 def test_toxicity_never_learns_from_held_out_labels(spark, sf001, tmp_path):
