@@ -17,6 +17,7 @@ to a folder of its own and put in place in one step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,19 @@ def load_table(spark: SparkSession, extract: DataFrame, target: str, date: str |
     write_staged(spark, staged, target, date, partition_column, fmt)
 
 
+def add_source_columns(spark: SparkSession, table: str, source: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Add ``columns`` of the source that a stored copy or history lacks; return those added.
+
+    Rows already there show NULL, and no file is rewritten.  Later loads and merges carry the new columns; as nobody tracks
+    them, they open no version.
+    """
+    known = {c.lower() for c in spark.table(table).columns}
+    new = [source.schema[c] for c in columns if c.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {quote(table)} ADD COLUMNS ({', '.join(f'{quote(f.name)} {f.dataType.simpleString()}' for f in new)})")
+    return [f.name for f in new]
+
+
 @dataclass
 class SyncResult:
     target: str

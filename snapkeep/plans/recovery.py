@@ -1,6 +1,7 @@
-"""Recover dated order copies and their history: repair a rejected copy, resume a stopped fold, replay a late date.
+"""Recover dated order copies and their history: repair a rejected copy, resume a stopped fold, replay a late date, take
+wrong dates back.
 
-All three can be run again after a stop.  A history is replaced as a whole, together with the dates it says were merged,
+All of them can be run again after a stop.  A history is replaced as a whole, together with the dates it says were merged,
 so no date is folded twice or left out.
 """
 
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 #: Table properties: dates that wait behind a rejected one, and the keys that the last replay changed.
 HELD = "snapkeep.held_dates"
 REPLAYED = "snapkeep.replayed"
+#: Table property: the date to merge next after a rollback.
+NEXT_DATE = "snapkeep.next_business_date"
 
 
 def quarantine_name(table: str) -> str:
@@ -93,6 +96,40 @@ def changed_around(dated: DataFrame, keys: Sequence[str], tracked: Sequence[str]
             .where((F.col("_days") < len(days)) | ~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys))
 
 
+def _ended_before(date: str):
+    return F.col(END) < closing_instant(F.lit(date))
+
+
+def as_before(history: DataFrame, date: str) -> DataFrame:
+    """The versions as they stood before ``date`` was merged; only untracked values of open ones may be newer."""
+    begun = F.col(START).isNull() | (F.col(START) < opening_instant(F.lit(date)))
+    return history.where(begun).withColumn(END, F.when(_ended_before(date), F.col(END)))
+
+
+def roll_back(spark: SparkSession, history_table: str, dated_table: str, keys: Sequence[str], tracked: Sequence[str], first: str) -> None:
+    """Take business date ``first`` and all later ones back out of a stored history, so that corrected copies can be merged.
+
+    Versions that these dates opened go, and those that they closed are open again.  Merging the copy of the date before once
+    more gives the open versions their values of that day; the copies taken back aren't read.  The history's properties name
+    the date to merge next.  If the history has merged neither ``first`` nor a later date, nothing changes.
+    """
+    last, dated = P.properties(spark, history_table).get(LAST_DATE, ""), spark.table(dated_table)
+    if last < validate_business_date(first):
+        return
+    good = [d for d in dated_days(dated) if d < first]
+    if not good:
+        raise ValueError(f"{dated_table} has no copy before {first} to take values from")
+    fold = fold_days(as_before(normalize_bounds(spark.table(history_table)), first), dated, keys, tracked, good[-1:], closed_rows_distinct=True)
+    if fold.stopped_at:
+        raise ValueError(f"the copy of {fold.stopped_at} was merged before but now holds a key with different values")
+    outcome = {LAST_DATE: good[-1], NEXT_DATE: first, STOPPED_AT: "", HELD: ""}
+    if S.is_segmented(spark, history_table):
+        S.roll_back(spark, history_table, fold.history, good[-1], first)
+        P.set_properties(spark, history_table, outcome, "VIEW")
+    else:
+        P.publish(spark, fold.history, history_table, f"back:{first}", extra={CLEAN: "true", **outcome})
+
+
 def replay_day(spark: SparkSession, history_table: str, dated_table: str, keys: Sequence[str], tracked: Sequence[str],
                date: str) -> int:
     """Put the late copy of ``date`` into a history whose later dates are merged; return the number of keys it changed.
@@ -113,9 +150,8 @@ def replay_day(spark: SparkSession, history_table: str, dated_table: str, keys:
     affected = changed_around(dated, keys, tracked, days[at - 1:at + 2]).checkpoint()
     history = normalize_bounds(spark.table(history_table))
     old = history.join(affected, list(keys), "left_semi").select(history.columns)
-    ended_before = F.col(END) < closing_instant(F.lit(date))
-    begun = F.col(START).isNull() | (F.col(START) < opening_instant(F.lit(date)))
-    back = old.where(begun).withColumn(END, F.when(ended_before, F.col(END)))
+    ended_before = _ended_before(date)
+    back = as_before(old, date)
     copies = dated.join(affected, list(keys), "left_semi").select(dated.columns)
     fold = fold_days(back, copies, keys, tracked, days[at - 1:], closed_rows_distinct=True)
     if fold.stopped_at:

@@ -11,13 +11,15 @@ from snapkeep.operators.fold import fold_days
 from snapkeep.operators.history import merge_history
 from snapkeep.plans import member_history as mh
 from snapkeep.plans import publish as P
-from snapkeep.plans.history_tables import LAST_DATE, STOPPED_AT
-from snapkeep.plans.recovery import HELD, quarantine_name, repair_snapshot_day, replay_day, resume_history
-from snapkeep.plans.segmented_history import segment_history_table
+from snapkeep.plans.history_tables import LAST_DATE, STOPPED_AT, refresh_history_table
+from snapkeep.plans.loads import add_source_columns, load_table
+from snapkeep.plans.recovery import HELD, NEXT_DATE, quarantine_name, repair_snapshot_day, replay_day, resume_history, roll_back
+from snapkeep.plans.segmented_history import fold_segmented, segment_history_table
 from snapkeep.plans.source_copies import load_balanced
 from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
 from snapkeep.sources.jdbc import FrameSource
+from snapkeep.streaming.history_stream import HistoryFold, ledger_name
 from tests.oracle import assert_same_rows
 
 COPY = "id bigint, status string, note string, date string"
@@ -110,8 +112,8 @@ def test_resume_after_repair(spark, segmented):
     assert same_rows(spark.table(history), want)
 
 
-@pytest.mark.parametrize("late", ["20240302", "20240304", "20240305"])
-def test_late_day_ends_like_a_fold_in_time(spark, late):
+@pytest.mark.parametrize("late,segmented", [("20240302", False), ("20240304", True), ("20240305", False), ("20240305", True)])
+def test_late_day_ends_like_a_fold_in_time(spark, late, segmented):
     days = [f"2024030{i}" for i in range(1, 7)]
     states = {1: "aaaaaa", 2: "abbbbb", 3: "aabbcc", 4: "a-aa-a", 5: "---b--", 6: "aaabaa", 7: "abcdef", 8: "-aaaa-", 9: "-b----"}
     copies = [(i, s, f"{i}{d}", d) for i, text in states.items() for s, d in zip(text, days) if s != "-"]
@@ -120,13 +122,80 @@ def test_late_day_ends_like_a_fold_in_time(spark, late):
     start = spark.createDataFrame(old, HISTORY)
     missed = fold_days(start, spark.table(copy), ["id"], ["status"], [d for d in days if d != late]).history
     want = fold_days(start, spark.table(copy), ["id"], ["status"], days).history
-    P.publish(spark, missed, history, "missed", extra={LAST_DATE: days[-1]})
+    if segmented:
+        segment_history_table(spark, history)
+        fold_segmented(spark, history, spark.table(copy), ["id"], ["status"], [d for d in days if d != late])
+        assert same_rows(spark.table(history), missed)
+    else:
+        P.publish(spark, missed, history, "missed", extra={LAST_DATE: days[-1]})
     assert replay_day(spark, history, copy, ["id"], ["status"], late) > 0
     assert same_rows(spark.table(history), want)
     assert replay_day(spark, history, copy, ["id"], ["status"], late) == 0
     assert same_rows(spark.table(history), want)
 
 
+@pytest.mark.parametrize("segmented", [False, True])
+def test_wrong_days_are_taken_back_and_merged_anew(spark, segmented):
+    days = [f"2024030{i}" for i in range(1, 6)]
+    states = {1: "aaaaa", 2: "abbbb", 3: "aabca", 4: "a-aa-", 5: "---bb", 6: "aaab-", 7: "abcde"}
+    copies = [(i, s, f"{i}{d}", d) for i, text in states.items() for s, d in zip(text, days) if s != "-"]
+    old = [(1, "a", "o", dt.datetime(2024, 1, 1), None), (2, "z", "o", dt.datetime(2024, 1, 1), dt.datetime(2023, 1, 2))]
+    copy, history = tables(spark, copies, old)
+    want = [fold_days(spark.createDataFrame(old, HISTORY), spark.table(copy), ["id"], ["status"], days[:n]).history.checkpoint() for n in (2, 5)]
+    if segmented:
+        segment_history_table(spark, history)
+    resume_history(spark, history, copy, ["id"], ["status"])
+    assert same_rows(spark.table(history), want[1])
+    for _ in range(2):
+        roll_back(spark, history, copy, ["id"], ["status"], days[2])
+        assert same_rows(spark.table(history), want[0])
+        assert P.properties(spark, history)[NEXT_DATE] == days[2]
+    assert resume_history(spark, history, copy, ["id"], ["status"]) == days[2:]
+    assert same_rows(spark.table(history), want[1])
+
+
+def test_last_day_with_a_reloaded_copy_is_merged_again(spark):
+    states = {"20240301": "ab-", "20240302": "bba", "20240303": "bab"}
+    copies = [(i, s, d, d) for d, text in states.items() for i, s in enumerate(text) if s != "-"]
+    copy, history = tables(spark, copies, [(0, "a", "o", dt.datetime(2024, 1, 1), None)])
+    start = spark.table(history).checkpoint()
+    segment_history_table(spark, history)
+    for day in ("20240301", "20240302"):
+        refresh_history_table(spark, history, copy, ["id"], ["status"], day)
+    for status in ("c", "d"):
+        fixed = spark.createDataFrame([(0, "a", "fixed"), (1, "b", "fixed"), (3, status, "new")], "id long, status string, note string")
+        load_table(spark, fixed, copy, "20240302")
+        for _ in range(2):
+            refresh_history_table(spark, history, copy, ["id"], ["status"], "20240302")
+        assert same_rows(spark.table(history), fold_days(start, spark.table(copy), ["id"], ["status"], ["20240301", "20240302"]).history)
+    refresh_history_table(spark, history, copy, ["id"], ["status"], "20240303")
+    assert same_rows(spark.table(history), fold_days(start, spark.table(copy), ["id"], ["status"], sorted(states)).history)
+
+
+def test_stream_goes_on_after_a_repair(spark):
+    copy, history = tables(spark, [(1, "a", "x", "20240301"), (1, "b", "x", "20240302"), (1, "b", "y", "20240302"), (1, "b", "x", "20240303")])
+    fold = HistoryFold(history, ["id"], ["status"])
+    fold(spark.table(copy), 0)
+    load_table(spark, spark.createDataFrame([(1, "b", "x")], "id long, status string, note string"), copy, "20240302")
+    assert resume_history(spark, history, copy, ["id"], ["status"]) == ["20240302", "20240303"]
+    fold(spark.createDataFrame([(1, "c", "x", "20240304")], COPY), 1)
+    outcomes = {(r["date"], r["batch_id"]): r["status"] for r in spark.table(ledger_name(history)).collect()}
+    assert outcomes == {("20240301", 0): "merged", ("20240302", 0): "rejected", ("20240303", 0): "held", ("20240304", 1): "merged"}
+
+
+def test_a_new_source_column_opens_no_version(spark):
+    copy, history = tables(spark, [(1, "a", "x", "20240301")], [(1, "a", "x", dt.datetime(2024, 1, 1), None), (2, "a", "x", dt.datetime(2024, 1, 1), None)])
+    source = spark.createDataFrame([("web", 1, "a", "x"), ("app", 3, "b", None)], "channel string, id long, status string, note string")
+    for table in (copy, history):
+        assert add_source_columns(spark, table, source, ["channel", "note"]) == ["channel"]
+        assert add_source_columns(spark, table, source, ["channel"]) == []
+    load_table(spark, source, copy, "20240302")
+    refresh_history_table(spark, history, copy, ["id"], ["status"], "20240302")
+    assert {(r["date"], r["id"], r["channel"]) for r in spark.table(copy).collect()} == {("20240301", 1, None), ("20240302", 1, "web"), ("20240302", 3, "app")}
+    found = {(r["id"], r["channel"], r["start_at"], r["expired_at"] is None) for r in spark.table(history).collect()}
+    assert found == {(1, "web", dt.datetime(2024, 1, 1), True), (2, None, dt.datetime(2024, 1, 1), False), (3, "app", dt.datetime(2024, 3, 3), True)}
+
+
 def test_late_day_with_a_conflict_changes_nothing(spark):
     copy, history = tables(spark, [(1, "a", "x", "20240301"), (1, "a", "x", "20240302"), (1, "b", "x", "20240302"),
                                    (1, "a", "x", "20240303")], [(1, "a", "x", dt.datetime(2024, 1, 1), None)])
