@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapkeep.functions.compare import same_tracked
 from snapkeep.operators.alignment import align_to_target
-from snapkeep.operators.fold import fold_days
+from snapkeep.operators.fold import fold_days, row_fingerprint
 from snapkeep.operators.history import END, START, normalize_bounds
 from snapkeep.plans.history_tables import create_history_table, rebuild_history_table, refresh_history_with
 from snapkeep.session import work_database
@@ -35,6 +35,11 @@ SHOP_MEMBER_KEYS = ("shop_id", "member_id")
 SHOP_MEMBER_TRACKED = ("tier", "points")
 
 
+def _narrow(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` and a fingerprint of the whole row, so that repeated rows are found without shuffling wide ones."""
+    return rows.select(*columns, row_fingerprint(rows.columns).alias("print"))
+
+
 def integrity_report(history: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (key, problem) found in a history, with the rows or pairs involved.
 
@@ -45,7 +50,7 @@ def integrity_report(history: DataFrame, keys: list[str]) -> DataFrame:
     copies = F.col("copies")
     open_end, backwards = F.col(END).isNull(), F.coalesce(F.col(END) < F.col(START), F.lit(False))
     sound = F.col(START).isNotNull() & ~backwards
-    rows = normalize_bounds(history).groupBy(*history.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = _narrow(normalize_bounds(history), [*keys, START, END]).groupBy(*keys, START, END, "print").agg(F.count(F.lit(1)).alias("copies"))
     none = F.lit(0).cast("bigint")
     found = {"repeated_row": copies - 1, "null_start": F.when(F.col(START).isNull(), copies).otherwise(none),
              "inverted": F.when(backwards, copies).otherwise(none), "multiple_open": open_end.cast("bigint")}
@@ -69,7 +74,7 @@ def history_integrity_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def order_status_durations(spark: SparkSession, tables: str) -> DataFrame:
     """Versions, mean and longest seconds per status, over distinct well-formed closed versions."""
-    h = normalize_bounds(read_table(spark, tables, HISTORY)).distinct()
+    h = _narrow(normalize_bounds(read_table(spark, tables, HISTORY)), ["id", "status", START, END]).distinct()
     closed = h.where(F.col(END).isNotNull() & F.col(START).isNotNull() & (F.col(END) >= F.col(START)))
     # Whole microseconds summed exactly, divided once: the mean does not depend on summation order.
     micros = F.timestamp_diff("MICROSECOND", F.col(START), F.col(END))
@@ -85,7 +90,7 @@ def most_changed_orders(spark: SparkSession, tables: str, top: int = TOP_ORDERS)
     The limit is the report itself (a top-k); Spark plans it as a per-partition
     top-k merged at the end, never a full sort.
     """
-    versions = (read_table(spark, tables, HISTORY).distinct().groupBy("id")
+    versions = (_narrow(read_table(spark, tables, HISTORY), ["id"]).distinct().groupBy("id")
                 .agg(F.count(F.lit(1)).alias("versions")))
     top_rows = versions.orderBy(F.col("versions").desc(), F.col("id").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("versions").desc(), F.col("id").asc()))

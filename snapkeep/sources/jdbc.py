@@ -10,11 +10,8 @@ read itself, optionally split into key ranges:
   the range land in the first range and keys above it in the last, so a split
   read returns exactly the rows of a plain read.
 * ``FrameSource`` wraps a DataFrame that stands for a source table (for
-  example a Parquet copy of it).  Its split read assigns every row to the range
-  the JDBC reader would give it and clusters rows by range, so each range is
-  read by exactly one task.  Unlike a database, a file scan pays nothing per
-  range, so ranges are grouped into tasks by adaptive execution instead of one
-  task per range: 10,000 mostly empty ranges would otherwise cost 10,000 tasks.
+  example a Parquet copy of it).  Its files are read in parallel as they are
+  split already, so a range read of it moves no rows.
 
 The number of ranges is ``floor((upper - lower) / span)`` with
 ``upper = max + 1``, clamped to ``[1, max_partitions]``; a column without
@@ -135,12 +132,8 @@ class FrameSource:
         return row[0], row[1]
 
     def read(self, split: RangeSplit | None = None) -> DataFrame:
-        if split is None or split.num_partitions == 1:
-            return self.df
-        _check_numeric(self.df, split.column)
-        # Ranges are kept together, but adaptive execution splits one that holds most rows over several tasks.
-        ranged = self.df.withColumn("_range", range_index(F.col(split.column), split))
-        return ranged.hint("rebalance", "_range").drop("_range")
+        """All rows; ``split`` is for databases, as a scan of files is parallel by itself."""
+        return self.df
 
     def read_at(self, column: str, boundaries: list[int]) -> DataFrame:
         """Rows clustered by the ranges that ``boundaries`` cut, each range read by one task."""
