@@ -11,6 +11,7 @@ from snapkeep.functions.compare import blank_text
 from snapkeep.operators.compaction import compact_history
 from snapkeep.operators.fold import fold_days
 from snapkeep.operators.history import BOUNDS, END, START, normalize_bounds
+from snapkeep.operators.referrals import reach
 from snapkeep.plans import publish as P
 from snapkeep.plans.history_tables import CLEAN, HISTORY_FORMAT, LAST_DATE, STOPPED_AT
 from snapkeep.session import work_database
@@ -73,8 +74,23 @@ def order_amount_by_member_level(spark: SparkSession, tables: str) -> DataFrame:
     return amounts_by_level(read_table(spark, tables, "trade_order_src"), read_table(spark, tables, MEMBER_HISTORY))
 
 
+def member_invitation_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """How many members each member has brought in, directly and through those they invited."""
+    found = reach(read_table(spark, tables, "member_src"), "id", "invited_by")
+    return found.select("id", F.col("direct").alias("direct_invites"), F.col("total").alias("total_invites"), "generations")
+
+
 # --- reference SQL --------------------------------------------------------------------------
 
+# Follows every member's chain up to its end, or to the first member met twice.
+MEMBER_INVITATION_REACH_SQL = """
+WITH RECURSIVE links AS (SELECT id, invited_by AS up FROM member_src WHERE invited_by <> id AND invited_by IN (SELECT id FROM member_src)),
+ways AS (SELECT id, up, 1 AS steps, [id] AS met FROM links
+         UNION ALL SELECT w.id, l.up, steps + 1, list_append(met, l.id) FROM ways w JOIN links l ON l.id = w.up WHERE NOT list_contains(list_append(met, l.id), l.up))
+SELECT m.id, count(w.id) FILTER (steps = 1) AS direct_invites, count(w.id) AS total_invites, coalesce(max(steps), 0)::INT AS generations
+FROM member_src m LEFT JOIN ways w ON w.up = m.id GROUP BY m.id
+"""
+
 HISTORY_VERSION_COMPACTION_SQL = """
 WITH d AS (SELECT DISTINCT * FROM dwd_member_zip),
 v AS (SELECT *, coalesce(level, '') AS same_level, coalesce(expired_at, TIMESTAMP '9999-12-31') AS until FROM d
