@@ -1,8 +1,9 @@
 """Which pages to crawl or keep, judged by their address alone: rules first, then gradient-boosted trees.
 
 The trees see lexical features of an address: lengths, depth, share of digits, entropy, parameters, and how often addresses
-with the same host suffix were blocked.  They learn from labelled addresses.  Labels that were made from the hosts say nothing
-about other pages of a suffix; with these, the trees see no features of the host.
+with the same host suffix were blocked.  They learn from labelled addresses: an address is to be blocked if the text of its
+page is poor.  Labels that were made from the hosts say nothing about other pages of a suffix; with these, the trees see no
+features of the host.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapkeep.llm.quality import QualityModel, fit_quality, score_quality
+from snapkeep.llm.storage import stored
+
 #: Verdicts by host and path; a rule holds for subdomains too, and for all paths that start with its own.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Labelled addresses to fit the trees on, about; chosen by hash.
+#: Different labelled addresses to fit the trees on, about, for each label; chosen by hash.
 SAMPLE_URLS = 20_000
 #: Host suffixes share this many counters, so that their table has a fixed size.
 SUFFIX_COUNTERS = 4096
+#: Pages whose text is less likely good than this have poor addresses.
+LEAST_QUALITY = 0.5
 SIGNS = "abcdefghijklmnopqrstuvwxyz0123456789-_.~/?=&%:#+"
 FEATURES = ["length", "host_length", "depth", "host_depth", "digits", "entropy", "parameters", "top_blocked", "site_blocked"]
 HOST_FEATURES = {"host_length", "host_depth", "top_blocked", "site_blocked"}
@@ -77,19 +83,22 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: dict[str, str] = RUL
     spark = urls.sparkSession
     parts = lambda rows, *columns: rows.select(*columns, "url", *(c.alias(n) for c, n in zip(host_and_path(F.col("url")), ("host", "path"), strict=True)))
     known = parts(labelled.where("url is not null and blocked is not null"), "blocked")
-    counts = known.select("blocked", F.explode(F.array(_counter(1), _counter(2))).alias("counter")).groupBy("counter").agg(
-        F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")).collect()
+    # Repeated addresses become one row with a weight, so that a few frequent ones can neither crowd the sample nor miss it.
+    known = known.groupBy("url", "host", "path", "blocked").agg(F.count("*").alias("copies"))
+    totals = {r["blocked"]: (r["n"], r["copies"]) for r in known.groupBy("blocked").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).collect()}
+    counts = known.select("blocked", "copies", F.explode(F.array(_counter(1), _counter(2))).alias("counter")).groupBy("counter").agg(
+        F.sum("copies").alias("n"), F.sum(F.when(F.col("blocked"), F.col("copies")).otherwise(0)).alias("n_blocked")).collect()
     blocked = spark.createDataFrame([(r["counter"], (r["n_blocked"] + 1) / (r["n"] + 2)) for r in counts], "counter int, share double")
-    n, n_blocked = sum(r["n"] for r in counts), sum(r["n_blocked"] for r in counts)
     rows = _with_features(parts(urls, "page_id"), blocked, hosts)
-    if 0 < n_blocked < n:
-        chosen = known.where(F.pmod(F.xxhash64("url"), F.lit(1_000_003)) < 1_000_003 * min(1.0, 2 * sample_urls / n))
+    if len(totals) == 2:
+        share = F.when(F.col("blocked"), min(1.0, sample_urls / totals[True][0])).otherwise(min(1.0, sample_urls / totals[False][0]))
+        chosen = known.where(F.pmod(F.xxhash64("url"), F.lit(1_000_003)) < 1_000_003 * share).withColumn("weight", F.col("copies") / share)
         vectors = VectorAssembler(inputCols=[f for f in FEATURES if hosts or f not in HOST_FEATURES], outputCol="features")
-        trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=4, stepSize=0.3, seed=SEED)
-        model = trees.fit(vectors.transform(_with_features(chosen, blocked, hosts)).select("features", F.col("blocked").cast("double").alias("label")))
+        trees = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", maxIter=15, maxDepth=4, stepSize=0.3, seed=SEED)
+        model = trees.fit(vectors.transform(_with_features(chosen, blocked, hosts)).select("features", "weight", F.col("blocked").cast("double").alias("label")))
         rows = model.transform(vectors.transform(rows)).withColumn("score", vector_to_array("probability")[1])
     else:
-        rows = rows.withColumn("score", F.lit(1.0 if n_blocked else 0.0))
+        rows = rows.withColumn("score", F.lit(1.0 if True in totals else 0.0))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.lit(None)
     decided = rows.select("page_id", "host", "path", rule.alias("rule"), "score")
@@ -97,9 +106,21 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: dict[str, str] = RUL
                           .when(F.col("score") >= 0.5, "block").otherwise("allow").alias("verdict"), "score")
 
 
+def page_text(html: Column) -> Column:
+    """The visible text of a page: no scripts, styles, comments or tags."""
+    inner = F.regexp_replace(html, r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->", " ")
+    return F.regexp_replace(inner, r"<[^>]*>", " ")
+
+
+def label_pages(pages: DataFrame, model: QualityModel) -> DataFrame:
+    """``page_id``, ``url`` and ``blocked``: whether the text of the page is poor.  Pages without text have no label."""
+    texts = pages.select("page_id", "url", page_text(F.col("html")).alias("text")).where(F.col("text").rlike(r"\S"))
+    return score_quality(texts, model).select("page_id", "url", (F.col("quality_score") < LEAST_QUALITY).alias("blocked"))
+
+
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A verdict for the address of every page; the trees learn from the addresses that the rules decide, hosts left out."""
-    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
-    rule = matching_rule(*host_and_path(F.col("url")))
-    verdict = F.create_map(*(F.lit(x) for pair in RULES.items() for x in pair))[rule]
-    return judge_urls(pages, pages.where(rule.isNotNull()).select("url", (verdict == "block").alias("blocked")), hosts=False)
+    """A verdict for the address of every page; the trees learn which addresses lead to poor texts."""
+    read = lambda name: spark.read.parquet(f"{sf_dir}/{name}.parquet")
+    pages = read("pages")
+    labelled = stored(label_pages(pages, fit_quality(read("documents"), read("labels"))), "labelled-pages")
+    return judge_urls(pages, labelled)

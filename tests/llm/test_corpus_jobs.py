@@ -120,15 +120,47 @@ def test_url_rules_and_trees(spark):
     assert (found[2]["verdict"], found[3]["verdict"], found[90]["verdict"], found[91]["verdict"]) == ("allow", "block", "block", "allow")
 
 
-def test_url_rules_do_not_teach_the_trees_hosts(spark, tmp_path):
+def test_labels_made_from_hosts_do_not_teach_the_trees_hosts(spark):
     hosts = ["a.example.net", "b.example.com", "c.example.org"]
     rows = [(i * 3 + k, f"http://{host}/{['en', 'de', 'fr', 'es'][i % 4]}/{i}") for i in range(200) for k, host in enumerate(hosts)]
-    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
-    found = {r["page_id"]: r for r in urls.page_verdicts(spark, str(tmp_path)).collect()}
+    pages, rule = spark.createDataFrame(rows, "page_id long, url string"), urls.matching_rule(*urls.host_and_path(F.col("url")))
+    labelled = pages.where(rule.isNotNull()).select("url", rule.isin("net/", "example.com/de/").alias("blocked"))
+    found = {r["page_id"]: r for r in urls.judge_urls(pages, labelled, hosts=False).collect()}
     pairs = [(found[i * 3 + 1], found[i * 3 + 2]) for i in range(200) if i % 4 in (0, 3)]
     assert all(a["rule"] is b["rule"] is None and (a["verdict"], a["score"]) == (b["verdict"], b["score"]) for a, b in pairs)
 
 
+def test_few_addresses_repeated_very_often(spark):
+    pages = spark.range(100_000).select(F.col("id").alias("page_id"), F.when(F.col("id") % 2 == 0, "http://a.example/x").otherwise("http://b.example/y/y/y").alias("url"))
+    found = urls.judge_urls(pages, pages.select("url", (F.col("page_id") % 2 == 1).alias("blocked")), sample_urls=100)
+    assert {(r["host"], r["verdict"], r["count"]) for r in found.groupBy("host", "verdict").count().collect()} == {
+        ("a.example", "allow", 50_000), ("b.example", "block", 50_000)}
+
+
+def test_addresses_of_poor_pages_are_blocked(spark):
+    r = random.Random(7)
+    text = {False: ["river", "stone", "evening", "window", "letter", "quiet"], True: ["WIN!!", "$$$", "CLICK", "#1", "free***"]}
+    words = lambda poor: " ".join(r.choice(text[poor]) for _ in range(60))
+    docs = frame(spark, [words(i % 2 == 0) for i in range(200)])
+    model = quality.fit_quality(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
+    page = lambda i: f"<style>{words(i % 2 == 0)}</style><!-- {words(i % 2 == 0)} --><p>{words(i % 2 == 1)}</p>"
+    pages = spark.createDataFrame([(i, f"http://{'poor' if i % 2 else 'fine'}.example/{i}", page(i)) for i in range(400)] + [(400, "http://x.example/", "<p> </p>"), (401, None, None)],
+                                  "page_id long, url string, html string")
+    labelled = urls.label_pages(pages, model)
+    assert {r["page_id"]: r["blocked"] for r in labelled.collect()} == {i: i % 2 == 1 for i in range(400)}
+    held_out = F.col("page_id") % 5 == 0
+    found = urls.judge_urls(pages.where(held_out), labelled.where(~held_out)).where("page_id < 400").collect()
+    assert len(found) == 80 and all((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in found)
+
+
+def test_questions_are_dealt_over_more_tasks_for_more_text(spark, monkeypatch):
+    assert [language_model.share_count(n, 8) for n in (0, 8 << 23, (8 << 23) + 1, 1000 << 23)] == [8, 8, 16, 1024]
+    docs = frame(spark, texts())
+    few = language_model.score_texts(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect()
+    monkeypatch.setattr(language_model, "SHARE_TOKENS", 100)
+    assert language_model.score_texts(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect() == few
+
+
 def test_language_model_counts_and_totals(spark):
     rows = texts()
     found = {r["doc_id"]: r for r in language_model.score_texts(frame(spark, rows), F.col("doc_id") % 3 != 0).collect()}
