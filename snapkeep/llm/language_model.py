@@ -28,6 +28,8 @@ from snapkeep.llm.words import firsts, mix, slices, utf8, word_hashes
 
 #: Text coded as one block.
 BLOCK_BYTES = 1 << 23
+#: Tokens whose questions one task answers, at most about; each needs some 50 bytes of memory there.
+SHARE_TOKENS = 1 << 23
 #: Fingerprints of words and pairs are cut to 56 bits to save space.
 _CUT = np.uint64(8)
 _END = np.uint64(0x1F83D9ABFB41BD6B)
@@ -81,6 +83,11 @@ def _tokens(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return words, codes, words[codes], np.repeat(np.asarray(row.learn, bool), row.sizes)
 
 
+def share_count(tokens: int, tasks: int) -> int:
+    """Ranges to deal the questions about ``tokens`` tokens over: a power of two, enough for ``tasks`` and for each to stay small."""
+    return 1 << (max(tasks, -(-tokens // SHARE_TOKENS)) - 1).bit_length()
+
+
 def _ask(batches: Iterator[pd.DataFrame], shares: int) -> Iterator[pd.DataFrame]:
     """A block's distinct words and pairs with its own counts, dealt over ``shares`` ranges of fingerprints."""
     edges = (np.arange(1, shares, dtype=np.uint64) << np.uint64(56 - shares.bit_length() + 1))
@@ -188,7 +195,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     spark = docs.sparkSession
     blocks = stored(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(
         _code, "block long, doc_ids array<long>, learn array<boolean>, sizes array<long>, words binary, codes binary"), "text-blocks")
-    shares = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size))).first()[0] or 0
+    shares = share_count(tokens, int(spark.conf.get("spark.sql.shuffle.partitions")))
     questions = blocks.mapInPandas(lambda rows: _ask(rows, shares), "share int, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
     answers = questions.groupBy("share").applyInPandas(_answer, "share int, block long, word_counts binary, known_words long, pair_counts binary")
     by_block = answers.groupBy("block").agg(F.collect_list(F.struct("share", "word_counts", "pair_counts", "known_words")).alias("answers"))
