@@ -7,8 +7,10 @@ overlap enough agree on at least ``MATCHES`` of the ``COORDINATES`` values, henc
 * of the others only a prefix of postings counts, the rarest ``COORDINATES - MATCHES + 1``: two documents that
   agree often enough must meet in one of them, and values that half the corpus shares are never merged.
 
-Documents that meet form families.  Inside a family the signatures are compared in blocks, and the pairs with enough
-matches are confirmed on the full shingle sets.  Blocks return a spanning tree of their links, never all pairs.
+The collisions of the pairs that meet in a short list are counted, and pairs with enough of them are retained.  A long
+list would make too many pairs: its documents are kept together at first, and if they fill more than one block, their
+collisions are counted in blocks of signatures.  So families hold what enough collisions connect, however many documents
+share a passage.  Inside a family the pairs are confirmed on the full shingle sets.  Blocks return a spanning tree of their links, never all pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +33,11 @@ PERCENT = 75
 COORDINATES = 64
 #: At 75 % overlap the matches are binomial with mean 48; fewer than 32 come up once in 100,000 pairs.
 MATCHES = 32
-#: Documents of a family per side of a block.
+#: Documents of the longest posting list whose pairs are counted one by one.
+SHORT_LIST = 16
+#: Signatures per side of a block in which the collisions of longer lists are counted.
+SIGNATURE_ROWS = 512
+#: Documents of a family per side of a block that is confirmed on full sets.
 BLOCK_ROWS = 128
 
 _STEPS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -61,17 +67,16 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The smallest value of each set under ``COORDINATES`` hash functions, as 32 bits; zeros for an empty set.
+    """The smallest value of each set under ``COORDINATES`` hash functions, spread over 64 bits; zeros for an empty set.
 
-    Smallest values of large sets all lie near zero, so they are spread again before they are cut to 32 bits: unrelated sets
-    of any size then agree on a coordinate once in 2**32 times.
+    Unrelated sets share a value once in 2**64 times, in the same coordinate or in two, so a value also tells its coordinate.
     """
-    found = np.zeros((len(sizes), COORDINATES), np.uint32)
+    found = np.zeros((len(sizes), COORDINATES), np.uint64)
     filled = np.flatnonzero(sizes)
     if len(filled):
         starts = firsts(sizes[filled])[:-1]
         for k, step in enumerate(_STEPS):
-            found[filled, k] = mix(np.minimum.reduceat(shingles * step, starts)) >> np.uint64(32)
+            found[filled, k] = mix(np.minimum.reduceat(shingles * step, starts))
     return found
 
 
@@ -86,23 +91,64 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 *(batch.column(name).slice(done, len(sizes)) for name in ("doc_id", "text_key")), pa.array(sizes, pa.int64()),
                 pa.array(set_hash.view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(0, found.size + 1, COORDINATES, dtype=np.int32), found.view(np.int32).ravel()),
+                pa.ListArray.from_arrays(np.arange(0, found.size + 1, COORDINATES, dtype=np.int32), found.view(np.int64).ravel()),
             ], ["doc_id", "text_key", "n_shingles", "set_hash", "signature"])
             done += len(sizes)
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """``set_hash``, ``family`` of classes that meet another one in a posting list of their prefix."""
-    value = F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(F.col("value").bitwiseAND(F.lit(0xFFFFFFFF)))
-    postings = classes.select("set_hash", F.posexplode("signature").alias("coordinate", "value")).select("set_hash", value.alias("posting"))
+def _groups(links: DataFrame) -> DataFrame:
+    """``set_hash``, ``family`` of all classes that links connect."""
+    stars = component_roots(links)
+    return stars.select(F.col("id").alias("set_hash"), F.col("root").alias("family")).union(stars.select("root", "root").distinct())
+
+
+def _prefixes(classes: DataFrame) -> DataFrame:
+    """``set_hash``, ``posting``: the rarest values of each class that shares enough of them with others."""
+    postings = classes.select("set_hash", F.explode("signature").alias("posting"))
     lists = postings.groupBy("posting").agg(F.count("*").alias("size")).where("size > 1")
     shared = postings.join(lists, "posting").groupBy("set_hash").agg(F.sort_array(F.collect_list(F.struct("size", "posting"))).alias("lists"))
-    met = stored(shared.where(F.size("lists") >= MATCHES).select(
-        "set_hash", F.explode(F.slice("lists.posting", F.lit(1), F.size("lists") - (MATCHES - 1))).alias("posting")), "postings")
-    heads = met.groupBy("posting").agg(F.min("set_hash").alias("head"), F.count("*").alias("size")).where("size > 1")
-    stars = component_roots(met.join(heads, "posting").select(F.col("set_hash").alias("a"), F.col("head").alias("b")))
-    return stars.select(F.col("id").alias("set_hash"), F.col("root").alias("family")).union(
-        stars.select("root", "root").distinct())
+    return shared.where(F.size("lists") >= MATCHES).select(
+        "set_hash", F.explode(F.slice("lists.posting", F.lit(1), F.size("lists") - (MATCHES - 1))).alias("posting"))
+
+
+def _families(classes: DataFrame) -> DataFrame:
+    """``set_hash``, ``family`` of classes to compare; families of more than one block are connected by enough collisions."""
+    met = stored(_prefixes(classes), "postings")
+    lists = met.groupBy("posting").agg(F.min("set_hash").alias("head"), F.count("*").alias("size")).where("size > 1")
+    listed = met.join(lists, "posting")
+    short = listed.where(F.col("size") <= SHORT_LIST)
+    pairs = (short.select("posting", F.col("set_hash").alias("a")).join(short.select("posting", F.col("set_hash").alias("b")), "posting")
+             .where("a < b").select("a", "b").distinct())
+    for side in "ab":
+        pairs = pairs.join(classes.select(F.col("set_hash").alias(side), F.col("signature").alias(f"{side}_values")), side)
+    counted = pairs.where(F.size(F.array_intersect("a_values", "b_values")) >= MATCHES).select("a", "b")
+    kept_together = listed.where(F.col("size") > SHORT_LIST).select(F.col("set_hash").alias("a"), F.col("head").alias("b"))
+    return _split_by_collisions(_groups(counted.union(kept_together)), classes)
+
+
+def _split_by_collisions(families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Families of more than one block, split into the parts that enough collisions connect; smaller ones as they are."""
+    sized = families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family")
+    large = (sized.where(F.col("size") > BLOCK_ROWS).withColumn("chunks", F.ceil(F.col("size") / SIGNATURE_ROWS).cast("int"))
+             .join(classes.select("set_hash", "signature"), "set_hash"))
+    counted = (_blocks(large.select("family", "chunks", "set_hash", "signature"), "set_hash")
+               .groupBy("family", "low", "high").applyInPandas(_count_collisions, "a long, b long"))
+    return sized.where(F.col("size") <= BLOCK_ROWS).select("set_hash", "family").union(_groups(counted))
+
+
+def _blocks(members: DataFrame, *key: str) -> DataFrame:
+    """Deal each family's members into its number of ``chunks``, and copy them to every pair of chunks, ``low`` and ``high``."""
+    own = F.pmod(F.xxhash64(*key), "chunks").cast("int")
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "chunks"))
+
+
+def _count_collisions(rows: pd.DataFrame) -> pd.DataFrame:
+    """Classes of one block with enough collisions, as a spanning tree."""
+    ids, marks = rows["set_hash"].to_numpy(), np.stack(rows["signature"].to_list())
+    roots = block_roots(np.stack([(marks == own).sum(axis=1) >= MATCHES for own in marks]))
+    hung = np.flatnonzero(roots != np.arange(len(roots)))
+    return pd.DataFrame({"a": ids[hung], "b": ids[roots[hung]]})
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +192,7 @@ def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
     # Members grow with the corpus, so the texts are always dealt out to them, whatever a small table would allow.
     sets = docs.join(members.hint("merge"), ["doc_id", "text_key"]).select("doc_id", "text_key", "family", "chunks", "text").mapInArrow(
         _with_sets, "doc_id long, text_key long, family long, chunks int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id", "text_key"), "chunks").cast("int")
-    blocks = (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                      "doc_id", "text_key", "shingles"))
-    found = blocks.groupBy("family", "low", "high").applyInPandas(_confirm, "a long, a_key long, b long, b_key long")
+    found = _blocks(sets, "doc_id", "text_key").groupBy("family", "low", "high").applyInPandas(_confirm, "a long, a_key long, b long, b_key long")
     return found.select(*(F.struct(F.col(x).alias("doc_id"), F.col(f"{x}_key").alias("text_key")).alias(x) for x in "ab"))
 
 
@@ -164,7 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
     sketches = stored(texts.mapInArrow(
-        _sketch, "doc_id long, text_key long, n_shingles long, set_hash long, signature array<int>"), "signatures")
+        _sketch, "doc_id long, text_key long, n_shingles long, set_hash long, signature array<long>"), "signatures")
     row = F.struct("doc_id", "text_key")
     known = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy("set_hash", "n_shingles").agg(F.min(row).alias("head"))

@@ -1,9 +1,12 @@
 """Near-duplicates and vectors where groups are large or of several kinds; the rows are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from snapkeep.llm import near_duplicates as documents
+from snapkeep.llm.components import block_roots
 from snapkeep.llm.near_duplicates import near_duplicates, signatures
 from snapkeep.llm.nearest_vectors import nearest_vectors
 from snapkeep.llm.vector_duplicates import CELL_ROWS, fit_index, vector_duplicates
@@ -14,7 +17,7 @@ def test_unrelated_large_sets_share_no_coordinate():
     random = np.random.default_rng(2)
     marks = np.concatenate([signatures(random.integers(0, 2**64, 50 * 20_000, np.uint64), np.full(50, 20_000)) for _ in range(30)])
     shared = sum(len(column) - len(np.unique(column)) for column in marks.T)
-    assert marks.shape == (1500, 64) and shared <= 1
+    assert marks.shape == (1500, 64) and shared == 0
 
 
 def test_a_family_of_several_blocks_and_unrelated_documents(spark):
@@ -27,6 +30,26 @@ def test_a_family_of_several_blocks_and_unrelated_documents(spark):
     assert all(r["kept"] for r in found if r["doc_id"] >= 1000)
 
 
+def test_collisions_are_counted_before_documents_form_families(spark):
+    """Long lists: 160 pages share one of four passages with many others, and each has one near copy."""
+    random = np.random.default_rng(8)
+    passages = [[f"p{k}_{i}" for i in range(60)] for k in range(4)]
+    texts = []
+    for i in range(160):
+        own = [f"w{w}" for w in random.integers(0, 10**6, 90)]
+        texts += [[*passages[i % 4], *own, *passages[(i + 1) % 4]], [*passages[i % 4], *own[:-1], "changed", *passages[(i + 1) % 4]]]
+    marks = [signatures(sets, sizes)[0] for sets, sizes in (next(documents.shingle_sets(pa.array([" ".join(t)]))) for t in texts)]
+    classes = spark.createDataFrame([(i, m.view(np.int64).tolist()) for i, m in enumerate(marks)], "set_hash long, signature array<long>")
+    linked = np.array([(np.array(marks) == m).sum(axis=1) >= documents.MATCHES for m in marks])
+    roots, families = block_roots(linked), {}
+    for row in documents._families(classes).collect():
+        families.setdefault(row["family"], set()).add(row["set_hash"])
+    assert max(np.bincount(roots)) < len(texts) / 2
+    assert sorted(map(sorted, families.values())) == sorted(np.flatnonzero(roots == r).tolist() for r in np.unique(roots) if (roots == r).sum() > 1)
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_vectors_of_each_length_are_compared_among_their_own(spark):
     rows = [(1, [1.0, 0.0], "a"), (2, [1.0, 0.01], "a"), (3, [1.0, 0.0, 0.0], "a"), (4, [1.0, 0.0, 0.0], "a"), (5, [0.0, 1.0, 0.0], "a"), (6, [1.0], "b"), (7, None, "a")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
