@@ -140,7 +140,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, tag: str, fmt: str
 
 
 def create_only(spark: SparkSession, df: DataFrame, target: str, fmt: str,
-                partition_by: list[str] | None = None, extra: dict[str, str] | None = None) -> None:
+                partition_by: list[str] | None = None, extra: dict[str, str] | None = None,
+                buckets: int = 0, bucket_by: Sequence[str] = ()) -> None:
     """Create a new table from ``df``; fail if it exists, and create nothing if the write fails.
 
     The table is written in place rather than staged and renamed: renaming a
@@ -151,6 +152,8 @@ def create_only(spark: SparkSession, df: DataFrame, target: str, fmt: str,
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if buckets:
+        writer = writer.bucketBy(buckets, *bucket_by)
     try:
         writer.saveAsTable(target)
     except Exception as e:
