@@ -33,6 +33,8 @@ HELD = "snapkeep.held_dates"
 REPLAYED = "snapkeep.replayed"
 #: Table property: the date to merge next after a rollback.
 NEXT_DATE = "snapkeep.next_business_date"
+#: Up to so many keys are sent to every executor (some 100 MB), so that the tables they are looked up in needn't be shuffled.
+SENT_KEYS = 2_000_000
 
 
 def quarantine_name(table: str) -> str:
@@ -91,9 +93,12 @@ def changed_around(dated: DataFrame, keys: Sequence[str], tracked: Sequence[str]
     """Keys that are not on all ``days`` with the same tracked values: only their versions can depend on one of the days."""
     text = {name for name, kind in dated.dtypes if kind == "string"}
     state = F.struct(*[(blank_text(F.col(t)) if t in text else F.col(t)).alias(t) for t in tracked])
-    seen = dated.where(F.col(PARTITION_COLUMN).isin(*days)).select(*keys, PARTITION_COLUMN, state.alias("_state")).distinct()
-    return (seen.groupBy(*keys).agg(F.count(F.lit(1)).alias("_days"), F.min("_state").alias("_lo"), F.max("_state").alias("_hi"))
-            .where((F.col("_days") < len(days)) | ~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys))
+    on_all = F.lit(True)
+    for day in days:
+        on_all = on_all & F.bool_or(F.col(PARTITION_COLUMN) == day)
+    return (dated.where(F.col(PARTITION_COLUMN).isin(*days)).groupBy(*keys)
+            .agg(on_all.alias("_on_all"), F.min(state).alias("_lo"), F.max(state).alias("_hi"))
+            .where(~F.col("_on_all") | ~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys))
 
 
 def _ended_before(date: str):
@@ -148,6 +153,8 @@ def replay_day(spark: SparkSession, history_table: str, dated_table: str, keys:
     at = days.index(date)
     ensure_checkpoint_dir(dated)
     affected = changed_around(dated, keys, tracked, days[at - 1:at + 2]).checkpoint()
+    if affected.count() <= SENT_KEYS:
+        affected = F.broadcast(affected)
     history = normalize_bounds(spark.table(history_table))
     old = history.join(affected, list(keys), "left_semi").select(history.columns)
     ended_before = _ended_before(date)

@@ -41,3 +41,15 @@ def test_windowed_fold_equals_day_by_day_fold(spark, days):
     again = merge_history(step, dated.where(dated.date == DAYS[-1]).drop("date"), ["id"], ["status"], DAYS[-1])
     assert sorted(map(tuple, again.collect()), key=str) == b
     assert START in folded.columns and END in folded.columns
+
+
+def test_whole_rows_cross_one_shuffle(spark):
+    # Every row stands twice, for more keys than an aggregate keeps in its first table.
+    rows = [(k, "a" if k % 2 else d, f"{k}{d}", T0, d) for k in range(400) for d in DAYS] * 2
+    dated = spark.createDataFrame(rows, DATED)
+    history = bootstrap_history(dated.where(dated.date == DAYS[0]).drop("date"), ["id"]).localCheckpoint()
+    folded = fold_days(history, dated, ["id"], ["status"], DAYS[1:], closed_rows_distinct=True).history
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    found = [(r.id, r.note) for r in folded.collect()]
+    assert sorted(found) == sorted((k, f"{k}{d}") for k in range(400) for d in (DAYS[-1:] if k % 2 else DAYS))

@@ -13,7 +13,7 @@ from snapkeep.plans import member_history as mh
 from snapkeep.plans import publish as P
 from snapkeep.plans.history_tables import LAST_DATE, STOPPED_AT, refresh_history_table
 from snapkeep.plans.loads import add_source_columns, load_table
-from snapkeep.plans.recovery import HELD, NEXT_DATE, quarantine_name, repair_snapshot_day, replay_day, resume_history, roll_back
+from snapkeep.plans.recovery import HELD, NEXT_DATE, changed_around, quarantine_name, repair_snapshot_day, replay_day, resume_history, roll_back
 from snapkeep.plans.segmented_history import fold_segmented, segment_history_table
 from snapkeep.plans.source_copies import load_balanced
 from snapkeep.session import work_database
@@ -134,6 +134,15 @@ def test_late_day_ends_like_a_fold_in_time(spark, late, segmented):
     assert same_rows(spark.table(history), want)
 
 
+def test_changed_keys_are_found_in_one_shuffle(spark):
+    days = ["20240301", "20240302", "20240303"]
+    states = {1: "aaa", 2: "aab", 3: "a-a", 4: "-aa", 5: "aba", 6: "bbb"}
+    copies = [(i, s, f"{i}{d}", d) for i, text in states.items() for s, d in zip(text, days) if s != "-"]
+    found = changed_around(spark.createDataFrame(copies * 2, COPY), ["id"], ["status"], days)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r.id for r in found.collect()) == [2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("segmented", [False, True])
 def test_wrong_days_are_taken_back_and_merged_anew(spark, segmented):
     days = [f"2024030{i}" for i in range(1, 6)]
