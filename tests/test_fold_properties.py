@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -53,3 +54,24 @@ def test_whole_rows_cross_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1, plan
     found = [(r.id, r.note) for r in folded.collect()]
     assert sorted(found) == sorted((k, f"{k}{d}") for k in range(400) for d in (DAYS[-1:] if k % 2 else DAYS))
+
+
+def test_conflict_search_passes_each_row_once(spark):
+    dated = spark.createDataFrame([(1, "a", "x", T0, d) for d in DAYS], DATED)
+    history = bootstrap_history(dated.where(dated.date == DAYS[0]).drop("date"), ["id"])
+    folded = fold_days(history, dated, ["id"], ["status"], DAYS[1:], closed_rows_distinct=True).history
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert "filter(" in plan and "filter(filter(" not in plan, plan
+
+
+def test_equal_rows_count_once_and_different_open_versions_fail(spark):
+    # 0.0 and -0.0 are equal, though their bytes differ; the last row has nothing but its key.
+    rows = [(1, "a", 0.0, DAYS[1]), (1, "a", -0.0, DAYS[1]), (1, "a", 0.0, DAYS[2]), (2, None, None, DAYS[2])]
+    dated = spark.createDataFrame(rows, "id bigint, status string, amount double, date string")
+    versions = "id bigint, status string, amount double, start_at timestamp_ntz, expired_at timestamp_ntz"
+    history = spark.createDataFrame([(1, "a", 0.0, T0, None), (1, "a", -0.0, T0, None)], versions)
+    folded = fold_days(history, dated, ["id"], ["status"], DAYS[1:3]).history
+    assert sorted(map(tuple, folded.collect())) == [(1, "a", 0.0, T0, None), (2, None, None, dt.datetime(2024, 3, 4), None)]
+    damaged = history.unionByName(spark.createDataFrame([(1, "b", 0.0, T0, None)], versions))
+    with pytest.raises(Exception, match="history holds different open versions for one key"):
+        fold_days(damaged, dated, ["id"], ["status"], DAYS[1:3]).history.collect()
