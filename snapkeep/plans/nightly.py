warehouse_nightly_run: only copies and versions of the waiting dates are looked at

Symptom: Every night read the date column of all dated copies, however old, and compared the whole history before and after the merge to count the versions that each date closed and opened.
Evidence: In warehouse_nightly_run (order and member tables of sf0.1 ten times, 0.16 GB) the count over the orders alone took 6 CPU seconds and shuffled a fingerprint of every old version.
Fix: The dates are listed from copies newer than the last one merged, and versions that neither began nor ended on the merged dates are left out before they are compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1813 -> 1193 s, shuffle 3.93 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.11 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7680 -> 4872 s, shuffle 27.65 -> 26.69 GB, spill 0.00 -> 0.00 GB, read 30.62 -> 30.62 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 625 -> 655 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -22,7 +22,7 @@ from snapkeep.plans.history_tables import CLEAN, LAST_DATE, STOPPED_AT
 from snapkeep.plans.loads import sync_table
 from snapkeep.plans.recovery import HELD
 from snapkeep.sources.jdbc import FrameSource, JdbcSource
-from snapkeep.sources.warehouse import dated_days
+from snapkeep.sources.warehouse import PARTITION_COLUMN, dated_days
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,12 @@ def _versions_by_date(before: DataFrame, after: DataFrame, dates: Sequence[str])
     """Versions that the merge of each date closed and opened: those in ``after`` with its bounds, less those in ``before``."""
     day = lambda t: F.date_format(t, "yyyyMMdd")
     closed, opened = day(F.col(END)), day(F.col(START) - F.expr("INTERVAL 1 DAY"))
+    first, last = F.lit(dates[0]), F.lit(dates[-1])
+    of_these_dates = (F.col(END).between(closing_instant(first), closing_instant(last))
+                      | F.col(START).between(opening_instant(first), opening_instant(last)))
 
     def bounds(versions: DataFrame, sign: int) -> DataFrame:
-        narrow = versions.select(START, END, row_fingerprint(versions.columns).alias("print"))
+        narrow = versions.where(of_these_dates).select(START, END, row_fingerprint(versions.columns).alias("print"))
         marks = F.array(F.when(F.col(END) == closing_instant(closed), F.struct(closed.alias("date"), F.lit(sign).alias("closed"), F.lit(0).alias("opened"))),
                         F.when(F.col(START) == opening_instant(opened), F.struct(opened.alias("date"), F.lit(0).alias("closed"), F.lit(sign).alias("opened"))))
         return (narrow.distinct() if sign < 0 else narrow).select(F.inline(F.array_compact(marks))).where(F.col("date").between(dates[0], dates[-1]))
@@ -76,7 +79,7 @@ def merge_waiting_dates(spark: SparkSession, table: NightlyTable) -> DataFrame:
     P.repair(spark, table.history)
     P.repair(spark, outcomes)
     last, dated = P.properties(spark, table.history).get(LAST_DATE, ""), spark.table(table.copies)
-    dates = [d for d in dated_days(dated) if d > last]
+    dates = dated_days(dated.where(F.col(PARTITION_COLUMN) > last))
     if not dates:
         return spark.table(outcomes) if spark.catalog.tableExists(outcomes) else spark.createDataFrame([], OUTCOMES)
     history = normalize_bounds(spark.table(table.history))

@@ -8,6 +8,7 @@ from snapkeep.plans import nightly
 from snapkeep.plans import publish as P
 from snapkeep.session import work_database
 from snapkeep.sources.jdbc import FrameSource
+from snapkeep.sources.warehouse import dated_days
 
 ROW = "id long, status string, note string, created_at timestamp_ntz"
 BORN = dt.datetime(2024, 1, 1)
@@ -62,3 +63,26 @@ def test_a_history_with_two_open_versions_is_held(spark):
     table = made_up_tables(spark)[0]
     spark.createDataFrame([(9, "y", "n", BORN, BORN, None)], spark.table(table.history).schema).write.insertInto(table.history)
     assert {tuple(r)[2:] for r in nightly.nightly_run(spark, [table], "20240303").collect()} == {("held", None, None, None)}
+
+
+def test_only_versions_of_the_merged_dates_are_compared(spark):
+    # The first two rows are one old version of the merged date; the others began or ended on other dates, or at no known time.
+    end = dt.datetime(2024, 3, 1, 23, 59, 59, 900000)
+    old = [(8, "z", BORN, end), (8, "z", BORN, end), (7, "z", BORN, dt.datetime(2024, 2, 1)), (6, "z", None, None)]
+    schema = "id long, status string, start_at timestamp_ntz, expired_at timestamp_ntz"
+    before = spark.createDataFrame(old, schema)
+    new = [(8, "z", BORN, end), (7, "z", BORN, dt.datetime(2024, 2, 1)), (6, "z", None, end), (6, "y", dt.datetime(2024, 3, 2), None)]
+    after = spark.createDataFrame(new, schema)
+    assert nightly._versions_by_date(before, after, ["20240301"]) == {"20240301": (1, 1)}
+
+
+def test_copies_already_merged_are_not_listed_again(spark, monkeypatch):
+    table, listed = made_up_tables(spark)[0], []
+    P.set_properties(spark, table.history, {nightly.LAST_DATE: "20240301"})
+
+    def listing(dated):
+        listed.extend(f.split("date=")[1][:8] for f in dated.inputFiles())
+        return dated_days(dated)
+
+    monkeypatch.setattr(nightly, "dated_days", listing)
+    assert {r.date for r in nightly.merge_waiting_dates(spark, table).collect()} == set(listed) == {"20240302"}
