@@ -23,7 +23,7 @@ from snapkeep.plans import publish as P
 from snapkeep.plans import segmented_history as S
 from snapkeep.plans.history_tables import CLEAN, LAST_DATE, STOPPED_AT
 from snapkeep.plans.loads import load_table, stage_extract, write_staged
-from snapkeep.session import ensure_checkpoint_dir
+from snapkeep.session import ensure_checkpoint_dir, quote
 from snapkeep.sources.warehouse import PARTITION_COLUMN, dated_days, snapshot_day
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,14 @@ def quarantine_name(table: str) -> str:
     return f"{table}_quarantine"
 
 
+def last_copy_before(spark: SparkSession, dated_table: str, date: str) -> str | None:
+    """The last business date before ``date`` whose copy has rows; older copies aren't read."""
+    dated = spark.table(dated_table)
+    listed = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {quote(dated_table)}").collect()]
+    earlier = sorted((d for d in listed if d < date), reverse=True)
+    return next((d for d in earlier if dated_days(dated.where(F.col(PARTITION_COLUMN) == d))), None)
+
+
 def repair_snapshot_day(spark: SparkSession, dated_table: str, changes: DataFrame, key: str, date: str) -> None:
     """Replace the copy of ``date`` by the previous date's copy with that day's logged changes applied.
 
@@ -49,13 +57,13 @@ def repair_snapshot_day(spark: SparkSession, dated_table: str, changes: DataFram
     """
     dated = spark.table(dated_table)
     start = dt.datetime.strptime(validate_business_date(date), "%Y%m%d")
-    earlier = [d for d in dated_days(dated) if d < date]
-    if not earlier:
+    before = last_copy_before(spark, dated_table, date)
+    if before is None:
         raise ValueError(f"{dated_table} has no copy before {date} to start from")
-    since = dt.datetime.strptime(earlier[-1], "%Y%m%d") + dt.timedelta(days=1)
+    since = dt.datetime.strptime(before, "%Y%m%d") + dt.timedelta(days=1)
     logged = changes.where((F.col("changed_at") >= F.lit(since.isoformat(" ")).cast("timestamp_ntz"))
                            & (F.col("changed_at") < F.lit((start + dt.timedelta(days=1)).isoformat(" ")).cast("timestamp_ntz")))
-    staged = stage_extract(spark, apply_changes(snapshot_day(dated, earlier[-1]), logged, key), dated_table, date)
+    staged = stage_extract(spark, apply_changes(snapshot_day(dated, before), logged, key), dated_table, date)
     if first_failing_date(dated, [key], [date]):
         load_table(spark, snapshot_day(dated, date), quarantine_name(dated_table), date)
     write_staged(spark, staged, dated_table, date)
@@ -70,7 +78,7 @@ def resume_history(spark: SparkSession, history_table: str, dated_table: str, ke
     """
     known = P.properties(spark, history_table)
     last, dated = known.get(LAST_DATE, ""), spark.table(dated_table)
-    dates = [d for d in dated_days(dated) if d > last]
+    dates = dated_days(dated.where(F.col(PARTITION_COLUMN) > last))
     if not dates:
         return []
     segmented = S.is_segmented(spark, history_table)

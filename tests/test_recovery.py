@@ -11,6 +11,7 @@ from snapkeep.operators.fold import fold_days
 from snapkeep.operators.history import merge_history
 from snapkeep.plans import member_history as mh
 from snapkeep.plans import publish as P
+from snapkeep.plans import recovery
 from snapkeep.plans.history_tables import LAST_DATE, STOPPED_AT, refresh_history_table
 from snapkeep.plans.loads import add_source_columns, load_table
 from snapkeep.plans.recovery import HELD, NEXT_DATE, changed_around, quarantine_name, repair_snapshot_day, replay_day, resume_history, roll_back
@@ -19,6 +20,7 @@ from snapkeep.plans.source_copies import load_balanced
 from snapkeep.session import work_database
 from snapkeep.sources.files import read_table
 from snapkeep.sources.jdbc import FrameSource
+from snapkeep.sources.warehouse import dated_days
 from snapkeep.streaming.history_stream import HistoryFold, ledger_name
 from tests.oracle import assert_same_rows
 
@@ -112,6 +114,25 @@ def test_resume_after_repair(spark, segmented):
     assert same_rows(spark.table(history), want)
 
 
+def test_only_copies_that_matter_are_listed(spark, monkeypatch):
+    copy, history = tables(spark, [(1, "a", "x", f"2024030{i}") for i in (1, 2, 3, 5)])
+    P.replace_partitions(spark, spark.table(copy).where("false"), copy, "date", ["20240304"])  # a copy without rows is none
+    P.set_properties(spark, history, {LAST_DATE: "20240303"})
+    listed = []
+
+    def listing(dated):
+        listed.append({f.split("date=")[1][:8] for f in dated.inputFiles()})
+        return dated_days(dated)
+
+    monkeypatch.setattr(recovery, "dated_days", listing)
+    assert resume_history(spark, history, copy, ["id"], ["status"]) == ["20240305"]
+    repair_snapshot_day(spark, copy, spark.createDataFrame([], LOG), "id", "20240305")
+    assert spark.table(copy).where("date = '20240305'").count() == 1
+    assert {day for days in listed for day in days} == {"20240303", "20240304", "20240305"}
+    with pytest.raises(ValueError, match="no copy before"):
+        repair_snapshot_day(spark, copy, spark.createDataFrame([], LOG), "id", "20240301")
+
+
 @pytest.mark.parametrize("late,segmented", [("20240302", False), ("20240304", True), ("20240305", False), ("20240305", True)])
 def test_late_day_ends_like_a_fold_in_time(spark, late, segmented):
     days = [f"2024030{i}" for i in range(1, 7)]
